@@ -79,3 +79,17 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialise a module's task functions by value.
+
+    Functions that run inside tasks (``mapInArrow`` and the like) then reach
+    the executors together with the code they reference, so executors need
+    not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,222 @@
+"""Decoding of delivered sources into records of named text fields.
+
+Every decoder turns sources (``source_id, content``) into two frames:
+
+* ``records``: ``source_id, row_number, fields map<string,string>,
+  types map<string,string>`` -- one row per data record, every value as text
+  (timestamps as ``yyyy-MM-dd HH:mm:ss``), with the type the source stored;
+* ``status``: ``source_id, rows, error`` -- one row per source; ``error`` is
+  set when the source cannot be decoded, and then it has no records.
+
+Records of all formats share this shape, so sources with different column
+orders, missing columns and drifting types are aligned by name afterwards.
+CSV and Parquet bytes are decoded inside tasks (the standard ``csv`` module,
+``pyarrow``); JSON and XLSX documents are parsed with Spark's own JSON/variant
+and XML functions.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plateia.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+RAW_SCHEMA = ("source_id string, kind string, row_number long, names array<string>, "
+              "values array<string>, types array<string>, rows long, error string")
+_ARROW_RAW = pa.schema([
+    ("source_id", pa.string()), ("kind", pa.string()), ("row_number", pa.int64()),
+    ("names", pa.list_(pa.string())), ("values", pa.list_(pa.string())),
+    ("types", pa.list_(pa.string())), ("rows", pa.int64()), ("error", pa.string()),
+])
+_FLUSH_ROWS = 8192
+
+
+class _Out:
+    """Accumulates decoded rows and emits Arrow batches of bounded size."""
+
+    def __init__(self) -> None:
+        self.rows: dict[str, list] = {f.name: [] for f in _ARROW_RAW}
+
+    def add(self, **values) -> None:
+        for f in _ARROW_RAW:
+            self.rows[f.name].append(values.get(f.name))
+
+    def full(self) -> bool:
+        return len(self.rows["source_id"]) >= _FLUSH_ROWS
+
+    def take(self) -> pa.RecordBatch:
+        batch = pa.RecordBatch.from_pydict(self.rows, schema=_ARROW_RAW)
+        self.rows = {f.name: [] for f in _ARROW_RAW}
+        return batch
+
+
+def _unique_names(header: list[str]) -> list[str]:
+    """Header names with repeats suffixed ``.1``, ``.2`` so every field keeps its own name."""
+    seen: dict[str, int] = {}
+    out = []
+    for name in header:
+        if name in seen:
+            seen[name] += 1
+            out.append(f"{name}.{seen[name]}")
+        else:
+            seen[name] = 0
+            out.append(name)
+    return out
+
+
+def _decode_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out = _Out()
+    for batch in batches:
+        ids = batch.column("source_id").to_pylist()
+        contents = batch.column("content")
+        for i, source_id in enumerate(ids):
+            text = (contents[i].as_py() or b"").decode("iso-8859-1")
+            reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"',
+                                doublequote=True, strict=True)
+            pending, error, header = [], None, None
+            try:
+                for record in reader:
+                    if not record or record == [""] and header is not None:
+                        continue
+                    if header is None:
+                        header = _unique_names(record)
+                        continue
+                    if len(record) > len(header):
+                        raise csv.Error(f"expected {len(header)} fields, saw {len(record)}")
+                    pending.append(record + [None] * (len(header) - len(record)))
+            except csv.Error as exc:
+                error = f"line {reader.line_num}: {exc}"
+            if header is None and error is None:
+                error = "no header row"
+            if error is not None:
+                out.add(source_id=source_id, kind="status", rows=None, error=error)
+            else:
+                types = ["string"] * len(header)
+                for n, record in enumerate(pending, start=1):
+                    out.add(source_id=source_id, kind="record", row_number=n, names=header,
+                            values=record, types=types)
+                    if out.full():
+                        yield out.take()
+                out.add(source_id=source_id, kind="status", rows=len(pending), error=None)
+            if out.full():
+                yield out.take()
+    yield out.take()
+
+
+def _arrow_text(column: pa.ChunkedArray) -> list:
+    """Values of an Arrow column as text; timestamps as ``yyyy-MM-dd HH:mm:ss``."""
+    if pa.types.is_timestamp(column.type):
+        text = pc.strftime(column, format="%Y-%m-%d %H:%M:%S")
+        return pc.utf8_slice_codeunits(text, 0, 19).to_pylist()
+    if pa.types.is_date(column.type):
+        return pc.strftime(column, format="%Y-%m-%d").to_pylist()
+    if pa.types.is_floating(column.type):
+        return [None if v is None else repr(float(v)) for v in column.to_pylist()]
+    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        return column.to_pylist()
+    return [None if v is None else str(v) for v in column.to_pylist()]
+
+
+def _decode_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out = _Out()
+    for batch in batches:
+        ids = batch.column("source_id").to_pylist()
+        contents = batch.column("content")
+        for i, source_id in enumerate(ids):
+            try:
+                table = pq.read_table(io.BytesIO(contents[i].as_py() or b""))
+            except (pa.ArrowException, OSError, ValueError) as exc:
+                out.add(source_id=source_id, kind="status", rows=None, error=f"unreadable Parquet: {exc}")
+                continue
+            names = list(table.column_names)
+            types = [str(t) for t in table.schema.types]
+            columns = [_arrow_text(table.column(n)) for n in names]
+            for r in range(table.num_rows):
+                out.add(source_id=source_id, kind="record", row_number=r + 1, names=names,
+                        values=[c[r] for c in columns], types=types)
+                if out.full():
+                    yield out.take()
+            out.add(source_id=source_id, kind="status", rows=table.num_rows, error=None)
+    yield out.take()
+
+
+def _split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    raw = raw.persist()
+    records = (raw.where(F.col("kind") == "record")
+                  .select("source_id", "row_number",
+                          F.map_from_arrays("names", "values").alias("fields"),
+                          F.map_from_arrays("names", "types").alias("types")))
+    status = raw.where(F.col("kind") == "status").select("source_id", "rows", "error")
+    return records, status
+
+
+def decode_csv(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``;``-separated ISO-8859-1 CSV with a header row; quoted fields may hold ``;``,
+    doubled quotes and line breaks; an unclosed quote fails the source."""
+    raw = sources.select("source_id", "content").mapInArrow(_decode_csv, RAW_SCHEMA)
+    return _split(raw)
+
+
+def decode_parquet(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parquet files held as bytes; every stored row is a record."""
+    raw = sources.select("source_id", "content").mapInArrow(_decode_parquet, RAW_SCHEMA)
+    return _split(raw)
+
+
+def _variant_text(v):
+    kind = F.schema_of_variant(v)
+    return (F.when(kind == "STRING", F.variant_get(v, "$", "string"))
+             .when(kind == "VOID", F.lit(None).cast("string"))
+             .otherwise(F.to_json(v)))
+
+
+def _flatten_once(m):
+    """Replace object members of a ``map<string,variant>`` by their members, keys joined by ``.``."""
+    def is_obj(v):
+        return F.schema_of_variant(v).startswith("OBJECT")
+
+    flat = F.map_filter(m, lambda k, v: ~is_obj(v))
+    nested = F.map_filter(m, lambda k, v: is_obj(v))
+    pieces = F.transform(
+        F.map_entries(nested),
+        lambda e: F.transform_keys(F.variant_get(e["value"], "$", "map<string,variant>"),
+                                   lambda k, v: F.concat(e["key"], F.lit("."), k)))
+    return F.aggregate(pieces, flat, lambda acc, x: F.map_concat(acc, x))
+
+
+def decode_json(sources: DataFrame, depth: int = 4) -> tuple[DataFrame, DataFrame]:
+    """``{"data": [...]}`` documents: every item of ``data`` is a record.
+
+    Nested objects become dotted names (``SALA.NOME``) up to ``depth`` levels;
+    arrays stay whole as JSON text; absent keys are absent from the record (NULL
+    once aligned); invalid JSON fails the source.
+    """
+    text = F.decode(F.col("content"), "UTF-8")
+    doc = sources.select("source_id", F.try_parse_json(text).alias("doc"))
+    is_doc = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
+    items = F.coalesce(F.try_variant_get("doc", "$.data", "array<variant>"), F.array())
+    status = doc.select(
+        "source_id",
+        F.when(is_doc, F.size(items).cast("long")).alias("rows"),
+        F.when(~is_doc, F.lit("invalid JSON document")).alias("error"))
+    exploded = doc.where(is_doc).select("source_id", F.posexplode(items).alias("pos", "item"))
+    m = F.try_variant_get("item", "$", "map<string,variant>")
+    m = F.coalesce(m, F.create_map().cast("map<string,variant>"))
+    for _ in range(depth):
+        m = _flatten_once(m)
+    flat = exploded.select("source_id", (F.col("pos") + 1).cast("long").alias("row_number"), m.alias("m"))
+    records = flat.select(
+        "source_id", "row_number",
+        F.transform_values("m", lambda k, v: _variant_text(v)).alias("fields"),
+        F.transform_values("m", lambda k, v: F.lower(F.schema_of_variant(v))).alias("types"))
+    return records, status
