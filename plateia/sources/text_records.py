@@ -127,6 +127,25 @@ def _arrow_text(column: pa.ChunkedArray) -> list:
     return [None if v is None else str(v) for v in column.to_pylist()]
 
 
+def _spark_type_name(t: pa.DataType) -> str:
+    """Spark's name for an Arrow column type (``int64`` -> ``bigint``, ``timestamp[us]`` -> ``timestamp``)."""
+    if pa.types.is_timestamp(t):
+        return "timestamp"
+    if pa.types.is_date(t):
+        return "date"
+    if pa.types.is_integer(t):
+        return {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint"}[t.bit_width]
+    if pa.types.is_float64(t):
+        return "double"
+    if pa.types.is_floating(t):
+        return "float"
+    if pa.types.is_string(t) or pa.types.is_large_string(t):
+        return "string"
+    if pa.types.is_boolean(t):
+        return "boolean"
+    return str(t)
+
+
 def _decode_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = _Out()
     for batch in batches:
@@ -139,7 +158,7 @@ def _decode_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 out.add(source_id=source_id, kind="status", rows=None, error=f"unreadable Parquet: {exc}")
                 continue
             names = list(table.column_names)
-            types = [str(t) for t in table.schema.types]
+            types = [_spark_type_name(t) for t in table.schema.types]
             columns = [_arrow_text(table.column(n)) for n in names]
             for r in range(table.num_rows):
                 out.add(source_id=source_id, kind="record", row_number=r + 1, names=names,
