@@ -229,11 +229,15 @@ def build_master_job(spark: SparkSession, data_dir: str, out: str | None = None,
 
 def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
            formats=("csv", "json", "parquet", "xlsx"), loose_only: bool = False,
-           loaded_at: dt.datetime | None = None) -> DataFrame:
+           loaded_at: dt.datetime | None = None, batch_id: int | None = None) -> DataFrame:
     """Run one ingestion pass and return its report (one row per source).
 
     ``out`` receives ``converted/`` (one folder per source), ``manifest/``
-    (appended log rows) and ``master/`` (rebuilt from every converted source).
+    (log rows of written and failed sources) and ``master/``.  A plain pass
+    appends to the manifest log and rebuilds the master from every converted
+    source.  A streaming pass (``batch_id`` set) writes its log rows and its
+    sources' master rows under ``batch=<id>`` instead, replacing them if the
+    batch is replayed, so each source reaches the master exactly once.
     """
     expanded = expanded_drops(files.where(~F.lit(loose_only)))
     sources = drops.ingestible(drops.all_sources(files, expanded)).where(F.col("format").isin(*formats))
@@ -248,7 +252,8 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
     records, status = decode_all(todo, formats)
     report = outcome(status).checkpoint()
     ok = report.where(F.col("status") == "written").select("source_id")
-    write_converted(records.join(ok, "source_id", "left_semi"), f"{out}/converted")
+    kept = records.join(ok, "source_id", "left_semi")
+    write_converted(kept, f"{out}/converted")
     archives = drops.failed_archives(expanded).select(
         "source_id", "format", F.lit("failed").alias("status"), F.lit(None).cast("bigint").alias("row_count"),
         "error")
@@ -259,10 +264,15 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log = (report.unionByName(archives).where(F.col("status").isin("written", "failed"))
                  .withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz")))
-    log.write.mode("append").parquet(f"{out}/manifest")
-    if _path_exists(spark, f"{out}/converted"):
-        converted = spark.read.parquet(f"{out}/converted")
-        write_master(converted.drop("source_key"), f"{out}/master")
+    if batch_id is None:
+        log.write.mode("append").parquet(f"{out}/manifest")
+        if _path_exists(spark, f"{out}/converted"):
+            converted = spark.read.parquet(f"{out}/converted")
+            write_master(converted.drop("source_key"), f"{out}/master")
+    else:
+        converted = spark.read.parquet(f"{out}/converted").join(ok, "source_id", "left_semi")
+        write_master(converted.drop("source_key"), f"{out}/master/batch={batch_id}")
+        log.write.mode("overwrite").parquet(f"{out}/manifest/batch={batch_id}")
     return full
 
 
