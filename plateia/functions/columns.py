@@ -21,7 +21,9 @@ def _col(c: Column | str) -> Column:
 def calendar_date(text: Column | str) -> Column:
     """Date of ``yyyy-MM-dd[ HH:mm:ss]`` text, or NULL when it is no real date."""
     t = _col(text)
-    return F.when(t.rlike(DAY_TIME_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    # The pattern fixes the shape, so the plain string-to-date cast (much
+    # cheaper than a formatter) only has to reject impossible dates.
+    return F.when(t.rlike(DAY_TIME_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
 def is_readable_start(text: Column | str) -> Column:
@@ -37,10 +39,8 @@ def session_day(text: Column | str) -> Column:
     a malformed date would shift audience between days.
     """
     t = _col(text)
-    day = calendar_date(t)
-    return (F.when(t.isNull(), F.lit(None).cast("date"))
-            .when(day.isNotNull(), day)
-            .otherwise(F.raise_error(F.concat(F.lit("unreadable session start: "), t))))
+    failure = F.when(t.isNotNull(), F.raise_error(F.concat(F.lit("unreadable session start: "), t)))
+    return F.coalesce(calendar_date(t), failure.cast("date"))
 
 
 def whole_audience(value: Column | str) -> Column:
