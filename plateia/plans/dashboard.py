@@ -17,7 +17,7 @@ from plateia.plans.common import (
     CANONICAL_CTE, DEFAULT_STATES, DEFAULT_TODAY, PERIOD_CTE, PERIOD_END, PERIOD_START,
     canonical_rows, period_rows, rows_of_title,
 )
-from plateia.session import table_path
+from plateia.session import path_exists, table_path, work_path
 from plateia.sources.exhibitions import EXHIBITOR, read_raw, write_canonical, canonical
 
 
@@ -69,6 +69,16 @@ def distinct_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.distinct_titles(read_raw(spark, data_dir).select(F.col("TITULO_BRASIL").alias("title")))
 
 
+def refresh_title_dictionary_job(spark: SparkSession, data_dir: str, refresh: bool = True,
+                                 out: str | None = None) -> DataFrame:
+    """The stored sorted title list: rebuilt when ``refresh`` is set or none is stored,
+    otherwise returned unchanged (even if the sessions changed since)."""
+    out = out or work_path(spark, "title_dictionary")
+    if refresh or not path_exists(spark, f"{out}/_SUCCESS"):
+        facets.store_title_dictionary(distinct_titles_job(spark, data_dir), out)
+    return facets.read_title_dictionary(spark, out)
+
+
 DISTINCT_STATES_SQL = """
 SELECT state, row_number() OVER (ORDER BY state ASC NULLS LAST) AS position
 FROM (SELECT DISTINCT UF_SALA_COMPLEXO AS state FROM exhibitions)"""

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.session import ensure_checkpoint_dir, table_path, work_path
+from plateia.session import ensure_checkpoint_dir, path_exists, table_path, work_path
 from plateia.sources import drops
 from plateia.sources.text_records import decode_csv, decode_json, decode_parquet
 from plateia.sources.workbooks import decode_xlsx
@@ -43,11 +43,7 @@ REPORT_SCHEMA = "source_id string, format string, status string, row_count bigin
 _DECODERS = {"csv": decode_csv, "json": decode_json, "parquet": decode_parquet, "xlsx": decode_xlsx}
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+_path_exists = path_exists
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

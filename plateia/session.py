@@ -76,6 +76,14 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return "/".join([root.rstrip("/")] + name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

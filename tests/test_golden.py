@@ -163,3 +163,29 @@ def test_null_day_is_never_in_a_period(spark):
                                 "MUNICIPIO_SALA_COMPLEXO string, PUBLICO double")
     assert filter_period(canonical(raw), START, END).count() == 0
     assert canonical(raw).where(F.col("day").isNull()).count() == 1
+
+
+def test_title_dictionary_round_trip_and_reuse(spark):
+    from plateia.operators import facets as fc
+    from plateia.session import work_path
+    # Made-up titles with quotes, separators, a line break, an empty title and NULL.
+    titles = spark.createDataFrame([('O "GRANDE"',), ("A;B",), ("LINHA\nDUPLA",), ("",), (None,), ("Z",)],
+                                   "title string")
+    numbered = fc.sorted_distinct(titles, "title")
+    path = work_path(spark, "test_dictionary")
+    fc.store_title_dictionary(numbered, path)
+    back = fc.read_title_dictionary(spark, path)
+    assert sorted(back.collect(), key=lambda r: r["position"]) == sorted(numbered.collect(), key=lambda r: r["position"])
+    assert [r["title"] for r in sorted(back.collect(), key=lambda r: r["position"])] == [
+        "", "A;B", "LINHA\nDUPLA", 'O "GRANDE"', "Z", None]
+
+
+def test_title_dictionary_is_kept_unless_refreshed(spark, sf001, odd):
+    from plateia.plans.dashboard import refresh_title_dictionary_job
+    from plateia.session import work_path
+    path = work_path(spark, "test_dictionary_job")
+    first = sorted(tuple(r) for r in refresh_title_dictionary_job(spark, sf001, refresh=True, out=path).collect())
+    kept = sorted(tuple(r) for r in refresh_title_dictionary_job(spark, odd, refresh=False, out=path).collect())
+    assert kept == first
+    rebuilt = sorted(tuple(r) for r in refresh_title_dictionary_job(spark, odd, refresh=True, out=path).collect())
+    assert rebuilt != first
