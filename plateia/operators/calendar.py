@@ -85,3 +85,19 @@ def late_reports(df: DataFrame, lateness_days: int = 30) -> DataFrame:
                       F.floor(F.col("_max_delay") / F.lit(86400)).cast("bigint").alias("max_delay_days"))
 
 
+
+
+def national_share_by_year(df: DataFrame, home_country: str = "BRASIL") -> DataFrame:
+    """Per calendar year: audience and sessions, and the share of audience of home-country films.
+
+    ``df`` carries ``day``, ``audience`` and ``country`` (the film's country).
+    """
+    home = F.col("country") == F.lit(home_country)
+    agg = (df.where(F.col("day").isNotNull())
+             .groupBy(F.year("day").alias("year"))
+             .agg(F.sum("audience").alias("audience"), F.count(F.lit(1)).alias("sessions"),
+                  F.sum(F.when(home, F.col("audience"))).alias("home_audience")))
+    share = F.try_divide(F.coalesce(F.col("home_audience"), F.lit(0)).cast("double"),
+                         F.when(F.col("audience") != 0, F.col("audience").cast("double")))
+    return agg.select("year", "audience", "sessions", F.coalesce("home_audience", F.lit(0)).alias("home_audience"),
+                      share.alias("home_share"))

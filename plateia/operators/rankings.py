@@ -122,3 +122,17 @@ def share_within(df: DataFrame, group: str, key: str) -> DataFrame:
     total = F.sum("audience").over(Window.partitionBy(group))
     return agg.withColumn("share", F.try_divide(F.col("audience").cast("double"),
                                                 F.when(total != 0, total.cast("double"))))
+
+
+def top_complexes(df: DataFrame, k: int = 10) -> DataFrame:
+    """Cinemas (complexes) by total audience: ``rank, complex_id, complex, state, city, audience, sessions``.
+
+    A complex is identified by its registry id; its name and place are taken
+    from its rows (the largest value, to be deterministic when a feed spells
+    them differently).
+    """
+    agg = (df.where(F.col("complex_id").isNotNull()).groupBy("complex_id")
+             .agg(F.max("complex").alias("complex"), F.max("state").alias("state"),
+                  F.max("city").alias("city"), F.sum("audience").alias("audience"),
+                  F.count(F.lit(1)).alias("sessions")))
+    return top_k(agg, "complex_id", "audience", k)

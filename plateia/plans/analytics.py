@@ -214,3 +214,37 @@ def late_reports_job(spark: SparkSession, data_dir: str, lateness_days: int = 30
     """Per month, how many sessions were reported late and the largest delay in days."""
     rows = canonical_rows(spark, data_dir, [REPORTED]).select("day", F.col(REPORTED).alias("reported"))
     return calendar.late_reports(rows, lateness_days)
+
+
+NATIONAL_SHARE_BY_YEAR_SQL = "WITH" + CANONICAL_CTE.replace(
+    "MUNICIPIO_SALA_COMPLEXO AS city,", "MUNICIPIO_SALA_COMPLEXO AS city, PAIS_OBRA AS country,") + """
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(sum(audience) AS BIGINT) AS audience, count(*) AS sessions,
+       CAST(coalesce(sum(audience) FILTER (WHERE country = 'BRASIL'), 0) AS BIGINT) AS home_audience,
+       CAST(coalesce(sum(audience) FILTER (WHERE country = 'BRASIL'), 0) AS DOUBLE) / nullif(sum(audience), 0) AS home_share
+FROM canonical WHERE day IS NOT NULL GROUP BY 1"""
+
+
+def national_share_by_year_job(spark: SparkSession, data_dir: str, home_country: str = "BRASIL") -> DataFrame:
+    """Per year, the audience share of home-country films: the market share of national cinema."""
+    rows = canonical_rows(spark, data_dir, ["PAIS_OBRA"]).select("day", "audience", F.col("PAIS_OBRA").alias("country"))
+    return calendar.national_share_by_year(rows, home_country)
+
+
+TOP_COMPLEXES_SQL = "WITH" + CANONICAL_CTE.replace(
+    "MUNICIPIO_SALA_COMPLEXO AS city,",
+    "MUNICIPIO_SALA_COMPLEXO AS city, REGISTRO_COMPLEXO AS complex_id, NOME_COMPLEXO AS complex,") + """,
+period AS (SELECT * FROM canonical WHERE day BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'),
+agg AS (SELECT complex_id, max(complex) AS complex, max(state) AS state, max(city) AS city,
+               CAST(sum(audience) AS BIGINT) AS audience, count(*) AS sessions
+        FROM period WHERE complex_id IS NOT NULL GROUP BY complex_id)
+SELECT CAST(row_number() OVER (ORDER BY audience DESC NULLS LAST, complex_id ASC) AS INTEGER) AS rank, *
+FROM agg QUALIFY rank <= 10"""
+
+
+def top_complexes_job(spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END,
+                      k: int = 10) -> DataFrame:
+    """Cinemas (complexes) with the largest audience in the period."""
+    rows = (period_rows(spark, data_dir, start, end, ["REGISTRO_COMPLEXO", "NOME_COMPLEXO"])
+            .select(F.col("REGISTRO_COMPLEXO").alias("complex_id"), F.col("NOME_COMPLEXO").alias("complex"),
+                    "state", "city", "audience"))
+    return rankings.top_complexes(rows, k)

@@ -184,8 +184,11 @@ def test_title_dictionary_is_kept_unless_refreshed(spark, sf001, odd):
     from plateia.plans.dashboard import refresh_title_dictionary_job
     from plateia.session import work_path
     path = work_path(spark, "test_dictionary_job")
-    first = sorted(tuple(r) for r in refresh_title_dictionary_job(spark, sf001, refresh=True, out=path).collect())
-    kept = sorted(tuple(r) for r in refresh_title_dictionary_job(spark, odd, refresh=False, out=path).collect())
+    def listed(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: r[1])
+
+    first = listed(refresh_title_dictionary_job(spark, sf001, refresh=True, out=path))
+    kept = listed(refresh_title_dictionary_job(spark, odd, refresh=False, out=path))
     assert kept == first
-    rebuilt = sorted(tuple(r) for r in refresh_title_dictionary_job(spark, odd, refresh=True, out=path).collect())
+    rebuilt = listed(refresh_title_dictionary_job(spark, odd, refresh=True, out=path))
     assert rebuilt != first

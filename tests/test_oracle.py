@@ -52,6 +52,8 @@ CASES = [
     (analytics.year_over_year_monthly_job, analytics.YEAR_OVER_YEAR_MONTHLY_SQL),
     (analytics.exhibitor_state_share_job, analytics.EXHIBITOR_STATE_SHARE_SQL),
     (analytics.late_reports_job, analytics.LATE_REPORTS_SQL),
+    (analytics.national_share_by_year_job, analytics.NATIONAL_SHARE_BY_YEAR_SQL),
+    (analytics.top_complexes_job, analytics.TOP_COMPLEXES_SQL),
     (quality.data_quality_profile_job, quality.DATA_QUALITY_PROFILE_SQL),
     (quality.duplicate_sessions_job, quality.DUPLICATE_SESSIONS_SQL),
     (quality.city_namesakes_job, quality.CITY_NAMESAKES_SQL),
