@@ -180,15 +180,18 @@ def test_title_dictionary_round_trip_and_reuse(spark):
         "", "A;B", "LINHA\nDUPLA", 'O "GRANDE"', "Z", None]
 
 
-def test_title_dictionary_is_kept_unless_refreshed(spark, sf001, odd):
+def test_title_dictionary_is_kept_unless_refreshed(spark, sf001):
+    import os
+
     from plateia.plans.dashboard import refresh_title_dictionary_job
     from plateia.session import work_path
+    smaller = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     path = work_path(spark, "test_dictionary_job")
     def listed(df):
         return sorted((tuple(r) for r in df.collect()), key=lambda r: r[1])
 
     first = listed(refresh_title_dictionary_job(spark, sf001, refresh=True, out=path))
-    kept = listed(refresh_title_dictionary_job(spark, odd, refresh=False, out=path))
+    kept = listed(refresh_title_dictionary_job(spark, smaller, refresh=False, out=path))
     assert kept == first
-    rebuilt = listed(refresh_title_dictionary_job(spark, odd, refresh=True, out=path))
+    rebuilt = listed(refresh_title_dictionary_job(spark, smaller, refresh=True, out=path))
     assert rebuilt != first
