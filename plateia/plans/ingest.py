@@ -130,9 +130,14 @@ def column_names(records: DataFrame) -> list[str]:
 
 
 def write_master(records: DataFrame, path: str) -> None:
-    """Union every record by column name into the master table at ``path`` (replacing it)."""
-    names = column_names(records)
-    master_rows(records, names).write.mode("overwrite").parquet(path)
+    """Union every record by column name into the master table at ``path`` (replacing it).
+
+    The records are checkpointed first: the column names are read from the
+    stored records, and the master is written from them, without decoding twice.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    stored = records.checkpoint()
+    master_rows(stored, column_names(stored)).write.mode("overwrite").parquet(path)
 
 
 # --- jobs -------------------------------------------------------------------------

@@ -1,16 +1,19 @@
 """XLSX workbooks decoded with Spark's XML functions.
 
 A workbook is itself a zip of XML parts.  Its parts are expanded like any
-archive, then Spark parses them with ``from_xml``: the workbook's sheet list
-and relationships name the first sheet, the sheet gives rows and cells, the
-shared-string table gives text cells, and the style table tells which numeric
-cells are dates (day serials counted from 1899-12-30).  Cells are joined to
-the header row by column letter and gathered back into one record per row.
+archive and gathered into one row per workbook (a map from part name to XML
+text).  Everything else is column expressions on that row, with no join: the
+workbook's sheet list and relationships name the first sheet, ``from_xml``
+turns the sheet into rows and cells, shared strings and cell styles are arrays
+indexed by the cell's reference, and cells whose style is a date format hold
+day serials counted from 1899-12-30.  The header row maps column letters to
+names, and each later row becomes one record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateia.sources.drops import expand_archives
@@ -30,22 +33,47 @@ DATE_FORMAT_IDS = [14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47]
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 
 
-def _xml(col: str, schema: str):
-    return F.from_xml(F.col(col), schema, _XML_OPTIONS)
+def _xml(text: Column, schema: str) -> Column:
+    return F.from_xml(text, schema, _XML_OPTIONS)
 
 
-def _part(parts: DataFrame, name: str, alias: str) -> DataFrame:
-    return parts.where(F.col("part") == name).select("source_id", F.col("text").alias(alias))
-
-
-def _runs_text(runs):
+def _runs_text(runs: Column) -> Column:
     return F.array_join(F.transform(runs, lambda r: F.coalesce(r["t"], F.lit(""))), "")
 
 
-def _column_letters(ref):
+def _column_letters(ref: Column) -> Column:
     return F.regexp_extract(ref, r"^([A-Z]+)", 1)
 
 
+def _first_sheet_part(parts: Column) -> Column:
+    rid = _xml(parts["xl/workbook.xml"], _WORKBOOK)["sheets"]["sheet"][0]["_r:id"]
+    rels = _xml(parts["xl/_rels/workbook.xml.rels"], _RELS)["Relationship"]
+    target = F.filter(rels, lambda r: r["_Id"] == rid)[0]["_Target"]
+    return F.when(target.startswith("/"), F.substring(target, 2, 1 << 20)).otherwise(F.concat(F.lit("xl/"), target))
+
+
+def _cell(c: Column, shared: Column, date_styles: Column) -> tuple[Column, Column]:
+    """Text value and type of one cell."""
+    t = c["_t"]
+    numeric = t.isNull() | (t == "n")
+    serial = F.when(numeric, c["v"].try_cast("double"))
+    is_date = numeric & F.coalesce(F.element_at(date_styles, F.coalesce(c["_s"], F.lit(0)) + 1), F.lit(False))
+    stamp = F.timestamp_add("SECOND", F.round(serial * F.lit(86400.0)).cast("long"),
+                            F.to_timestamp_ntz(F.lit(SERIAL_EPOCH)))
+    value = (F.when(t == "s", F.element_at(shared, c["v"].try_cast("int") + 1))
+              .when(t == "inlineStr", F.coalesce(c["is"]["t"], _runs_text(c["is"]["r"])))
+              .when(t == "str", c["v"])
+              .when(t == "b", F.when(c["v"] == "1", "true").otherwise("false"))
+              .when(t == "e", F.lit(None).cast("string"))
+              .when(is_date & serial.isNotNull(), F.date_format(stamp, "yyyy-MM-dd HH:mm:ss"))
+              .otherwise(c["v"]))
+    kind = (F.when(t.isin("s", "inlineStr", "str"), "string")
+             .when(t == "b", "boolean")
+             .when(is_date & serial.isNotNull(), "timestamp")
+             .otherwise("double"))
+    return value, kind
+
+
 def decode_xlsx(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """First-sheet rows of every workbook as text records (see :mod:`text_records`).
 
@@ -54,85 +82,52 @@ def decode_xlsx(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     books = sources.select(F.col("source_id").alias("path"), "content")
     expanded = expand_archives(books, zips_only=False)
-    broken = (expanded.where(F.col("error").isNotNull())
-                      .groupBy(F.col("archive").alias("source_id"))
-                      .agg(F.first("error").alias("error")))
-    parts = (expanded.where(F.col("error").isNull())
-                     .select(F.col("archive").alias("source_id"), F.col("member").alias("part"),
-                             F.decode("content", "UTF-8").alias("text")))
-
-    workbook = _part(parts, "xl/workbook.xml", "x").select(
-        "source_id", _xml("x", _WORKBOOK)["sheets"]["sheet"][0]["_r:id"].alias("rid"))
-    rels = _part(parts, "xl/_rels/workbook.xml.rels", "x").select(
-        "source_id", F.explode(_xml("x", _RELS)["Relationship"]).alias("rel"))
-    target = F.col("rel._Target")
-    first_sheet = (workbook.join(rels, "source_id")
-                           .where(F.col("rel._Id") == F.col("rid"))
-                           .select("source_id",
-                                   F.when(target.startswith("/"), F.substring(target, 2, 1 << 20))
-                                    .otherwise(F.concat(F.lit("xl/"), target)).alias("part")))
-    sheet = parts.join(first_sheet, ["source_id", "part"]).select(
-        "source_id", _xml("text", _SHEET)["sheetData"]["row"].alias("rows"))
-
-    shared = (_part(parts, "xl/sharedStrings.xml", "x")
-              .select("source_id", F.posexplode(_xml("x", _SHARED)["si"]).alias("idx", "si"))
-              .select("source_id", F.col("idx").cast("int").alias("idx"),
-                      F.coalesce(F.col("si.t"), _runs_text(F.col("si.r"))).alias("shared")))
-    styles_xml = _part(parts, "xl/styles.xml", "x").select("source_id", _xml("x", _STYLES).alias("st"))
-    custom_dates = (styles_xml.select("source_id", F.explode("st.numFmts.numFmt").alias("f"))
-                    .where(F.regexp_replace(F.col("f._formatCode"), r'"[^"]*"|\[[^\]]*\]', "")
-                            .rlike("[dmyhsDMYHS]"))
-                    .select("source_id", F.col("f._numFmtId").alias("fmt")))
-    xfs = (styles_xml.select("source_id", F.posexplode("st.cellXfs.xf").alias("s", "xf"))
-                     .select("source_id", F.col("s").cast("int").alias("s"), F.col("xf._numFmtId").alias("fmt")))
-    date_styles = (xfs.join(custom_dates, ["source_id", "fmt"], "left_semi")
-                      .unionByName(xfs.where(F.col("fmt").isin(DATE_FORMAT_IDS)))
-                      .select("source_id", "s").distinct().withColumn("is_date", F.lit(True)))
-
-    cells = (sheet.select("source_id", F.posexplode("rows").alias("row_pos", "row"))
-                  .select("source_id", "row_pos", F.col("row._r").alias("row_number"),
-                          F.explode("row.c").alias("c"))
-                  .select("source_id", "row_pos", "row_number",
-                          _column_letters(F.col("c._r")).alias("col"),
-                          F.col("c._t").alias("t"), F.col("c._s").alias("s"), F.col("c.v").alias("v"),
-                          F.coalesce(F.col("c.is.t"), _runs_text(F.col("c.is.r"))).alias("inline")))
-    cells = (cells.withColumn("idx", F.when(F.col("t") == "s", F.col("v").try_cast("int")))
-                  .join(shared, ["source_id", "idx"], "left")
-                  .join(date_styles, ["source_id", "s"], "left"))
-    serial = F.when(F.col("t").isNull() | (F.col("t") == "n"), F.col("v").try_cast("double"))
-    stamp = F.timestamp_add("SECOND", F.round(serial * F.lit(86400.0)).cast("long"),
-                            F.to_timestamp_ntz(F.lit(SERIAL_EPOCH)))
-    value = (F.when(F.col("t") == "s", F.col("shared"))
-              .when(F.col("t") == "inlineStr", F.col("inline"))
-              .when(F.col("t") == "str", F.col("v"))
-              .when(F.col("t") == "b", F.when(F.col("v") == "1", "true").otherwise("false"))
-              .when(F.col("t") == "e", F.lit(None).cast("string"))
-              .when(F.col("is_date") & serial.isNotNull(), F.date_format(stamp, "yyyy-MM-dd HH:mm:ss"))
-              .otherwise(F.col("v")))
-    kind = (F.when(F.col("t").isin("s", "inlineStr", "str"), "string")
-             .when(F.col("t") == "b", "boolean")
-             .when(F.col("is_date") & serial.isNotNull(), "timestamp")
-             .otherwise("double"))
-    typed = cells.select("source_id", "row_pos", "row_number", "col", value.alias("value"), kind.alias("type"))
-
-    first_pos = typed.groupBy("source_id").agg(F.min("row_pos").alias("row_pos"))
-    header = (typed.join(first_pos, ["source_id", "row_pos"])
-                   .select("source_id", "col", F.col("value").alias("name"))
-                   .where(F.col("name").isNotNull()))
-    body = typed.join(first_pos.withColumnRenamed("row_pos", "header_pos"), "source_id")
-    body = body.where(F.col("row_pos") > F.col("header_pos")).where(F.col("value").isNotNull())
-    named = body.join(header, ["source_id", "col"])
-    records = (named.groupBy("source_id", "row_number")
-                    .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("fields"),
-                         F.map_from_entries(F.collect_list(F.struct("name", "type"))).alias("types")))
-
-    counts = records.groupBy("source_id").agg(F.count(F.lit(1)).alias("rows"))
-    decoded = sheet.select("source_id").distinct()
-    ok = (decoded.join(counts, "source_id", "left")
-                 .select("source_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                         F.lit(None).cast("string").alias("error")))
-    every = sources.select("source_id").distinct()
-    unread = (every.join(decoded, "source_id", "left_anti").join(broken, "source_id", "left")
-                   .select("source_id", F.lit(None).cast("long").alias("rows"),
-                           F.coalesce("error", F.lit("unreadable workbook: no first sheet")).alias("error")))
-    return records, ok.unionByName(unread)
+    per_book = expanded.groupBy(F.col("archive").alias("source_id")).agg(
+        F.map_from_entries(F.collect_list(F.when(
+            F.col("error").isNull(), F.struct("member", F.decode("content", "UTF-8"))))).alias("parts"),
+        F.max("error").alias("error"))
+    parts = F.col("parts")
+    sheet_xml = F.element_at(parts, _first_sheet_part(parts))
+    rows = _xml(sheet_xml, _SHEET)["sheetData"]["row"]
+    shared = F.transform(_xml(parts["xl/sharedStrings.xml"], _SHARED)["si"],
+                         lambda si: F.coalesce(si["t"], _runs_text(si["r"])))
+    styles = _xml(parts["xl/styles.xml"], _STYLES)
+    custom = F.transform(
+        F.filter(styles["numFmts"]["numFmt"],
+                 lambda f: F.regexp_replace(f["_formatCode"], r'"[^"]*"|\[[^\]]*\]', "").rlike("[dmyhsDMYHS]")),
+        lambda f: f["_numFmtId"])
+    date_styles = F.transform(styles["cellXfs"]["xf"], lambda x: F.array_contains(
+        F.concat(F.array(*[F.lit(i) for i in DATE_FORMAT_IDS]), F.coalesce(custom, F.array().cast("array<int>"))),
+        x["_numFmtId"]))
+    book = per_book.select("source_id", "error", rows.alias("rows"), shared.alias("shared"),
+                           date_styles.alias("date_styles"))
+
+    def typed(c):
+        value, kind = _cell(c, F.col("shared"), F.col("date_styles"))
+        return F.struct(_column_letters(c["_r"]).alias("col"), value.alias("value"), kind.alias("type"))
+
+    header = F.map_from_entries(F.transform(
+        F.filter(F.transform(F.col("rows")[0]["c"], typed), lambda x: x["value"].isNotNull()),
+        lambda x: F.struct(x["col"], x["value"])))
+    body = F.slice(F.col("rows"), 2, 1 << 30)
+
+    def record(row):
+        named = F.filter(F.transform(row["c"], lambda c: F.struct(
+            F.element_at(header, typed(c)["col"]).alias("name"), typed(c)["value"].alias("value"),
+            typed(c)["type"].alias("type"))), lambda x: x["name"].isNotNull() & x["value"].isNotNull())
+        return F.struct(row["_r"].alias("row_number"),
+                        F.map_from_entries(F.transform(named, lambda x: F.struct(x["name"], x["value"]))).alias("fields"),
+                        F.map_from_entries(F.transform(named, lambda x: F.struct(x["name"], x["type"]))).alias("types"))
+
+    decoded = book.select(
+        "source_id", "error", F.col("rows").isNotNull().alias("readable"),
+        F.filter(F.transform(body, record), lambda r: F.size(r["fields"]) > 0).alias("records"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    records = (decoded.where("readable").select("source_id", F.explode("records").alias("r"))
+                      .select("source_id", "r.row_number", "r.fields", "r.types"))
+    status = decoded.select(
+        "source_id",
+        F.when(F.col("readable") & F.col("error").isNull(), F.size("records").cast("long")).alias("rows"),
+        F.when(~F.col("readable") | F.col("error").isNotNull(),
+               F.coalesce(F.col("error"), F.lit("unreadable workbook: no first sheet"))).alias("error"))
+    return records, status
