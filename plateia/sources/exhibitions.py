@@ -33,13 +33,20 @@ EXHIBITOR = "RAZAO_SOCIAL_EXIBIDORA"
 REPORTED = "DT_REGISTRO"
 CODE = "CPB_ROE"
 
+# Stored schema of the session master (given explicitly so that no job is
+# spent inferring it from file footers).
+RAW_SCHEMA = ("DT_INICIO_EXIBICAO string, TITULO_ORIGINAL string, TITULO_BRASIL string, CPB_ROE string, "
+              "PAIS_OBRA string, REGISTRO_SALA bigint, NOME_SALA string, REGISTRO_COMPLEXO bigint, "
+              "NOME_COMPLEXO string, RAZAO_SOCIAL_EXIBIDORA string, MUNICIPIO_SALA_COMPLEXO string, "
+              "UF_SALA_COMPLEXO string, PUBLICO double, DT_REGISTRO timestamp_ntz")
+
 CANONICAL_COLUMNS = ["title", "day", "state", "city", "audience"]
 CANONICAL_SCHEMA = "title string, day date, state string, city string, audience bigint"
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str = "exhibitions") -> DataFrame:
-    """The raw session master as stored (Parquet), all columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The raw session master as stored (Parquet), all columns of :data:`RAW_SCHEMA`."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, name))
 
 
 def canonical(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
