@@ -72,17 +72,22 @@ def pending(sources: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def decode_all(sources: DataFrame, formats=("csv", "json", "parquet", "xlsx")) -> tuple[DataFrame, DataFrame]:
-    """Decode every source by its format: (records with ``format``, status with ``format``)."""
-    records, status = None, None
+    """Decode every source by its format: (records with ``format``, status with ``format``).
+
+    All formats are decoded in one job whose output is checkpointed to the
+    shared checkpoint folder; records and status are read from it, so the
+    bytes are decoded once and a lost executor does not redo the decoding.
+    """
+    decoded = None
     for fmt in formats:
-        rec, st = _DECODERS[fmt](sources.where(F.col("format") == fmt))
-        rec = rec.withColumn("format", F.lit(fmt))
-        st = st.withColumn("format", F.lit(fmt))
+        part = _DECODERS[fmt](sources.where(F.col("format") == fmt)).withColumn("format", F.lit(fmt))
         if fmt == "csv":
-            rec = rec.withColumn("fields", null_tokens(F.col("fields")))
-        records = rec if records is None else records.unionByName(rec)
-        status = st if status is None else status.unionByName(st)
-    return records, status
+            part = part.withColumn("fields", null_tokens(F.col("fields")))
+        decoded = part if decoded is None else decoded.unionByName(part)
+    ensure_checkpoint_dir(sources.sparkSession)
+    decoded = decoded.checkpoint()
+    return (decoded.where(F.col("kind") == "record").select("source_id", "row_number", "fields", "types", "format"),
+            decoded.where(F.col("kind") == "status").select("source_id", "rows", "error", "format"))
 
 
 def null_tokens(fields: Column) -> Column:

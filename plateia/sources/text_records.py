@@ -1,12 +1,16 @@
 """Decoding of delivered sources into records of named text fields.
 
-Every decoder turns sources (``source_id, content``) into two frames:
+Every decoder turns sources (``source_id, content``) into one frame of
+``source_id, kind, row_number, fields, types, rows, error`` rows, made in a
+single pass over the bytes:
 
-* ``records``: ``source_id, row_number, fields map<string,string>,
-  types map<string,string>`` -- one row per data record, every value as text
-  (timestamps as ``yyyy-MM-dd HH:mm:ss``), with the type the source stored;
-* ``status``: ``source_id, rows, error`` -- one row per source; ``error`` is
-  set when the source cannot be decoded, and then it has no records.
+* ``kind = 'record'``: one row per data record; ``fields`` maps column names
+  to text values (timestamps as ``yyyy-MM-dd HH:mm:ss``), ``types`` to the
+  type the source stored;
+* ``kind = 'status'``: one row per source with its record count ``rows``, or
+  ``error`` when the source cannot be decoded (it then has no records).
+
+:func:`records_of` and :func:`status_of` split the frame.
 
 Records of all formats share this shape, so sources with different column
 orders, missing columns and drifting types are aligned by name afterwards.
@@ -27,6 +31,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateia.functions.columns import utf8_text
 from plateia.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -169,27 +174,49 @@ def _decode_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield out.take()
 
 
-def _split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    raw = raw.persist()
-    records = (raw.where(F.col("kind") == "record")
-                  .select("source_id", "row_number",
-                          F.map_from_arrays("names", "values").alias("fields"),
-                          F.map_from_arrays("names", "types").alias("types")))
-    status = raw.where(F.col("kind") == "status").select("source_id", "rows", "error")
-    return records, status
+DECODED_COLUMNS = ["source_id", "kind", "row_number", "fields", "types", "rows", "error"]
+ENTRY_TYPE = ("struct<kind: string, row_number: bigint, fields: map<string,string>, "
+              "types: map<string,string>, rows: bigint, error: string>")
+
+
+def records_of(decoded: DataFrame) -> DataFrame:
+    """Data records: ``source_id, row_number, fields, types``."""
+    return decoded.where(F.col("kind") == "record").select("source_id", "row_number", "fields", "types")
+
+
+def status_of(decoded: DataFrame) -> DataFrame:
+    """One row per source: ``source_id, rows, error``."""
+    return decoded.where(F.col("kind") == "status").select("source_id", "rows", "error")
 
 
-def decode_csv(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _from_arrays(raw: DataFrame) -> DataFrame:
+    record = F.col("kind") == "record"
+    return raw.select("source_id", "kind", "row_number",
+                      F.when(record, F.map_from_arrays("names", "values")).alias("fields"),
+                      F.when(record, F.map_from_arrays("names", "types")).alias("types"),
+                      "rows", "error")
+
+
+def decode_csv(sources: DataFrame) -> DataFrame:
     """``;``-separated ISO-8859-1 CSV with a header row; quoted fields may hold ``;``,
     doubled quotes and line breaks; an unclosed quote fails the source."""
-    raw = sources.select("source_id", "content").mapInArrow(_decode_csv, RAW_SCHEMA)
-    return _split(raw)
+    return _from_arrays(sources.select("source_id", "content").mapInArrow(_decode_csv, RAW_SCHEMA))
 
 
-def decode_parquet(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_parquet(sources: DataFrame) -> DataFrame:
     """Parquet files held as bytes; every stored row is a record."""
-    raw = sources.select("source_id", "content").mapInArrow(_decode_parquet, RAW_SCHEMA)
-    return _split(raw)
+    return _from_arrays(sources.select("source_id", "content").mapInArrow(_decode_parquet, RAW_SCHEMA))
+
+
+def entries(status, records) -> DataFrame:
+    """The status entry followed by the record entries of one source, as an array column."""
+    return F.concat(F.array(status), records)
+
+
+def explode_entries(df: DataFrame, column: str = "entries") -> DataFrame:
+    """One decoded row per entry of each source."""
+    return (df.select("source_id", F.explode(column).alias("e"))
+              .select("source_id", "e.kind", "e.row_number", "e.fields", "e.types", "e.rows", "e.error"))
 
 
 def _variant_text(v):
@@ -213,29 +240,43 @@ def _flatten_once(m):
     return F.aggregate(pieces, flat, lambda acc, x: F.map_concat(acc, x))
 
 
-def decode_json(sources: DataFrame, depth: int = 4) -> tuple[DataFrame, DataFrame]:
+def barrier(df: DataFrame) -> DataFrame:
+    """Evaluate ``df``'s columns once per row before later steps use them.
+
+    The optimizer merges consecutive projections, which would copy a parse
+    into every expression that reads its result; a one-element explode keeps
+    each step's values computed once.
+    """
+    return df.select(F.explode(F.array(F.struct(*df.columns))).alias("_row")).select("_row.*")
+
+
+def decode_json(sources: DataFrame, depth: int = 4) -> DataFrame:
     """``{"data": [...]}`` documents: every item of ``data`` is a record.
 
     Nested objects become dotted names (``SALA.NOME``) up to ``depth`` levels;
     arrays stay whole as JSON text; absent keys are absent from the record (NULL
-    once aligned); invalid JSON fails the source.
+    once aligned); invalid JSON fails the source.  Each document is parsed once
+    and flows through one pipeline: its first exploded entry is the status row,
+    the others its items.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    doc = sources.select("source_id", F.try_parse_json(text).alias("doc"))
+    doc = barrier(sources.select("source_id", F.try_parse_json(utf8_text("content")).alias("doc")))
     is_doc = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
-    items = F.coalesce(F.try_variant_get("doc", "$.data", "array<variant>"), F.array())
-    status = doc.select(
-        "source_id",
-        F.when(is_doc, F.size(items).cast("long")).alias("rows"),
-        F.when(~is_doc, F.lit("invalid JSON document")).alias("error"))
-    exploded = doc.where(is_doc).select("source_id", F.posexplode(items).alias("pos", "item"))
-    m = F.try_variant_get("item", "$", "map<string,variant>")
-    m = F.coalesce(m, F.create_map().cast("map<string,variant>"))
+    items = F.when(is_doc, F.coalesce(F.try_variant_get("doc", "$.data", "array<variant>"),
+                                      F.array().cast("array<variant>")))
+    listed = barrier(doc.select("source_id", is_doc.alias("is_doc"), items.alias("items")))
+    slots = F.concat(F.array(F.lit(None).cast("variant")), F.coalesce("items", F.array().cast("array<variant>")))
+    exploded = listed.select("source_id", "is_doc", F.size("items").cast("bigint").alias("n"),
+                             F.posexplode(slots).alias("pos", "item"))
+    m = F.coalesce(F.try_variant_get("item", "$", "map<string,variant>"), F.create_map().cast("map<string,variant>"))
+    flat = barrier(exploded.withColumn("m", m))
     for _ in range(depth):
-        m = _flatten_once(m)
-    flat = exploded.select("source_id", (F.col("pos") + 1).cast("long").alias("row_number"), m.alias("m"))
-    records = flat.select(
-        "source_id", "row_number",
-        F.transform_values("m", lambda k, v: _variant_text(v)).alias("fields"),
-        F.transform_values("m", lambda k, v: F.lower(F.schema_of_variant(v))).alias("types"))
-    return records, status
+        flat = barrier(flat.withColumn("m", _flatten_once(F.col("m"))))
+    record = F.col("pos") > 0
+    return flat.select(
+        "source_id",
+        F.when(record, F.lit("record")).otherwise(F.lit("status")).alias("kind"),
+        F.when(record, F.col("pos").cast("bigint")).alias("row_number"),
+        F.when(record, F.transform_values("m", lambda k, v: _variant_text(v))).alias("fields"),
+        F.when(record, F.transform_values("m", lambda k, v: F.lower(F.schema_of_variant(v)))).alias("types"),
+        F.when(~record & F.col("is_doc"), F.col("n")).alias("rows"),
+        F.when(~record & ~F.col("is_doc"), F.lit("invalid JSON document")).alias("error"))

@@ -12,11 +12,12 @@ names, and each later row becomes one record.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateia.functions.columns import utf8_text
 from plateia.sources.drops import expand_archives
+from plateia.sources.text_records import ENTRY_TYPE, barrier, entries, explode_entries
 
 _WORKBOOK = "struct<sheets: struct<sheet: array<struct<_name: string, `_r:id`: string>>>>"
 _RELS = "struct<Relationship: array<struct<_Id: string, _Target: string>>>"
@@ -74,8 +75,8 @@ def _cell(c: Column, shared: Column, date_styles: Column) -> tuple[Column, Colum
     return value, kind
 
 
-def decode_xlsx(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """First-sheet rows of every workbook as text records (see :mod:`text_records`).
+def decode_xlsx(sources: DataFrame) -> DataFrame:
+    """First-sheet rows of every workbook as decoded rows (see :mod:`text_records`).
 
     Date cells become ``yyyy-MM-dd HH:mm:ss`` text rounded to the second and
     typed ``timestamp``; numbers are typed ``double``; text ``string``.
@@ -84,7 +85,7 @@ def decode_xlsx(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     expanded = expand_archives(books, zips_only=False)
     per_book = expanded.groupBy(F.col("archive").alias("source_id")).agg(
         F.map_from_entries(F.collect_list(F.when(
-            F.col("error").isNull(), F.struct("member", F.decode("content", "UTF-8"))))).alias("parts"),
+            F.col("error").isNull(), F.struct("member", utf8_text("content"))))).alias("parts"),
         F.max("error").alias("error"))
     parts = F.col("parts")
     sheet_xml = F.element_at(parts, _first_sheet_part(parts))
@@ -99,35 +100,40 @@ def decode_xlsx(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     date_styles = F.transform(styles["cellXfs"]["xf"], lambda x: F.array_contains(
         F.concat(F.array(*[F.lit(i) for i in DATE_FORMAT_IDS]), F.coalesce(custom, F.array().cast("array<int>"))),
         x["_numFmtId"]))
-    book = per_book.select("source_id", "error", rows.alias("rows"), shared.alias("shared"),
-                           date_styles.alias("date_styles"))
+    book = barrier(per_book.select("source_id", "error", rows.alias("rows"), shared.alias("shared"),
+                                    date_styles.alias("date_styles")))
 
     def typed(c):
         value, kind = _cell(c, F.col("shared"), F.col("date_styles"))
         return F.struct(_column_letters(c["_r"]).alias("col"), value.alias("value"), kind.alias("type"))
 
-    header = F.map_from_entries(F.transform(
+    # Each step is its own projection so that per-workbook values (header,
+    # records) are computed once and then referenced, not re-derived per cell.
+    book = barrier(book.withColumn("header", F.map_from_entries(F.transform(
         F.filter(F.transform(F.col("rows")[0]["c"], typed), lambda x: x["value"].isNotNull()),
-        lambda x: F.struct(x["col"], x["value"])))
-    body = F.slice(F.col("rows"), 2, 1 << 30)
+        lambda x: F.struct(x["col"], x["value"])))))
 
     def record(row):
-        named = F.filter(F.transform(row["c"], lambda c: F.struct(
-            F.element_at(header, typed(c)["col"]).alias("name"), typed(c)["value"].alias("value"),
-            typed(c)["type"].alias("type"))), lambda x: x["name"].isNotNull() & x["value"].isNotNull())
+        cells = F.transform(row["c"], typed)
+        named = F.filter(F.transform(cells, lambda x: F.struct(
+            F.element_at(F.col("header"), x["col"]).alias("name"), x["value"].alias("value"),
+            x["type"].alias("type"))), lambda x: x["name"].isNotNull() & x["value"].isNotNull())
         return F.struct(row["_r"].alias("row_number"),
                         F.map_from_entries(F.transform(named, lambda x: F.struct(x["name"], x["value"]))).alias("fields"),
                         F.map_from_entries(F.transform(named, lambda x: F.struct(x["name"], x["type"]))).alias("types"))
 
-    decoded = book.select(
-        "source_id", "error", F.col("rows").isNotNull().alias("readable"),
-        F.filter(F.transform(body, record), lambda r: F.size(r["fields"]) > 0).alias("records"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    records = (decoded.where("readable").select("source_id", F.explode("records").alias("r"))
-                      .select("source_id", "r.row_number", "r.fields", "r.types"))
-    status = decoded.select(
-        "source_id",
-        F.when(F.col("readable") & F.col("error").isNull(), F.size("records").cast("long")).alias("rows"),
-        F.when(~F.col("readable") | F.col("error").isNotNull(),
-               F.coalesce(F.col("error"), F.lit("unreadable workbook: no first sheet"))).alias("error"))
-    return records, status
+    book = barrier(book.withColumn("records", F.filter(F.transform(F.slice(F.col("rows"), 2, 1 << 30), record),
+                                                        lambda r: F.size(r["fields"]) > 0)))
+    readable = F.col("rows").isNotNull() & F.col("error").isNull()
+    status = F.struct(
+        F.lit("status").alias("kind"), F.lit(None).cast("bigint").alias("row_number"),
+        F.lit(None).cast("map<string,string>").alias("fields"),
+        F.lit(None).cast("map<string,string>").alias("types"),
+        F.when(readable, F.size("records").cast("bigint")).alias("rows"),
+        F.when(~readable, F.coalesce(F.col("error"), F.lit("unreadable workbook: no first sheet"))).alias("error"))
+    as_entries = F.transform("records", lambda r: F.struct(
+        F.lit("record").alias("kind"), r["row_number"].cast("bigint").alias("row_number"), r["fields"].alias("fields"),
+        r["types"].alias("types"), F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("string").alias("error")))
+    none = F.array().cast(f"array<{ENTRY_TYPE}>")
+    listed = book.select("source_id", entries(status, F.when(readable, as_entries).otherwise(none)).alias("entries"))
+    return explode_entries(listed)

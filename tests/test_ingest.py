@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plateia.plans import ingest
 from plateia.session import work_path
 from plateia.sources import drops
-from plateia.sources.text_records import decode_csv, decode_json, decode_parquet
+from plateia.sources.text_records import decode_csv, decode_json, decode_parquet, records_of, status_of
 from plateia.sources.workbooks import decode_xlsx
 from tests import drop_fixtures as fx
 
@@ -44,7 +44,8 @@ def test_ingestible_sources_follow_extension_rules(sources):
 
 
 def test_csv_decoding(sources):
-    records, status = decode_csv(sources.where(F.col("format") == "csv"))
+    decoded = decode_csv(sources.where(F.col("format") == "csv"))
+    records, status = records_of(decoded), status_of(decoded)
     st = {r["source_id"]: (r["rows"], r["error"]) for r in status.collect()}
     assert st["/landing/b1/sessoes_a.csv"] == (4, None)
     assert st["/landing/b1/ruim.csv"][0] is None and "unexpected end of data" in st["/landing/b1/ruim.csv"][1]
@@ -66,7 +67,8 @@ def test_csv_null_tokens(spark):
 
 
 def test_json_decoding(sources):
-    records, status = decode_json(sources.where(F.col("format") == "json"))
+    decoded = decode_json(sources.where(F.col("format") == "json"))
+    records, status = records_of(decoded), status_of(decoded)
     st = {r["source_id"]: (r["rows"], r["error"]) for r in status.collect()}
     assert st[f"{ZIP}!json/mov_02.JSON"] == (2, None)
     assert st[f"{ZIP}!json/vazio.json"] == (0, None)
@@ -78,7 +80,8 @@ def test_json_decoding(sources):
 
 
 def test_parquet_decoding_reconciles_types(sources):
-    records, status = decode_parquet(sources.where(F.col("format") == "parquet"))
+    decoded = decode_parquet(sources.where(F.col("format") == "parquet"))
+    records, status = records_of(decoded), status_of(decoded)
     assert sorted(r["rows"] for r in status.collect()) == [2, 2]
     values = sorted(float(r["fields"]["PUBLICO"]) for r in records.collect())
     assert values == [3.0, 3.0, 4.0, 4.0]
@@ -87,7 +90,8 @@ def test_parquet_decoding_reconciles_types(sources):
 
 
 def test_xlsx_decoding_reads_first_sheet(sources):
-    records, status = decode_xlsx(sources.where(F.col("format") == "xlsx"))
+    decoded = decode_xlsx(sources.where(F.col("format") == "xlsx"))
+    records, status = records_of(decoded), status_of(decoded)
     assert [(r["rows"], r["error"]) for r in status.collect()] == [(3, None)]
     rows = {r["row_number"]: r for r in records.collect()}
     assert sorted(rows) == [2, 3, 5]
