@@ -43,6 +43,17 @@ def session_day(text: Column | str) -> Column:
     return F.coalesce(calendar_date(t), failure.cast("date"))
 
 
+def parse_day(text: Column | str, fmt: str | None = None) -> Column:
+    """Calendar day of text in another layout (``dd/MM/yyyy HH:mm`` and the like).
+
+    Without ``fmt`` this is :func:`session_day`.  With a Spark datetime
+    pattern the text must match it; text that does not is NULL.
+    """
+    if fmt is None:
+        return session_day(text)
+    return F.to_date(F.try_to_timestamp(_col(text), F.lit(fmt)))
+
+
 def whole_audience(value: Column | str) -> Column:
     """Audience rounded to a whole number, halves to the even neighbour (2.5 -> 2, 3.5 -> 4)."""
     v = _col(value).cast("double")

@@ -163,3 +163,14 @@ def test_drilldown_matches_title_jobs(spark, sf001):
     runs = runs[runs.title.notna() & runs.label.notna()]
     labels = dict(zip(page[page.section == "run"].title, page[page.section == "run"].label))
     assert labels == dict(zip(runs.title, runs.label))
+
+
+def test_geojson_round_trip(spark, odd):
+    from plateia.session import work_path
+    from plateia.sources.shapes import read_feature_collection, write_feature_collection
+    shapes = spark.read.parquet(table_path(odd, "state_shapes"))
+    path = work_path(spark, "test_geojson")
+    write_feature_collection(shapes, path)
+    back = read_feature_collection(spark, path)
+    normal = {r["sigla"]: json.loads(r["geometry"]) for r in shapes.collect()}
+    assert {r["sigla"]: json.loads(r["geometry"]) for r in back.collect()} == normal

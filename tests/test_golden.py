@@ -195,3 +195,10 @@ def test_title_dictionary_is_kept_unless_refreshed(spark, sf001):
     assert kept == first
     rebuilt = listed(refresh_title_dictionary_job(spark, smaller, refresh=True, out=path))
     assert rebuilt != first
+
+
+def test_day_in_another_layout(spark):
+    from plateia.functions.columns import parse_day
+    df = spark.createDataFrame([("05/03/2024 20:30",), ("31/02/2024 10:00",)], "t string")
+    got = [r[0] for r in df.select(parse_day("t", "dd/MM/yyyy HH:mm")).collect()]
+    assert got == [dt.date(2024, 3, 5), None]
