@@ -18,7 +18,7 @@ from plateia.plans.common import (
     canonical_rows, period_rows, rows_of_title,
 )
 from plateia.session import path_exists, table_path, work_path
-from plateia.sources.exhibitions import EXHIBITOR, read_raw, write_canonical, canonical
+from plateia.sources.exhibitions import EXHIBITOR, canonical, read_canonical_table, read_raw, write_canonical
 
 
 def _period_rows(spark, data_dir, start, end, extra=None) -> DataFrame:
@@ -31,11 +31,15 @@ CANONICAL_EXHIBITIONS_SQL = "WITH" + CANONICAL_CTE + "\nSELECT * FROM canonical"
 
 
 def canonical_exhibitions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Canonical rows of the whole table; stored partitioned by month when ``out`` is given."""
-    df = canonical(read_raw(spark, data_dir))
-    if out is not None:
-        write_canonical(df, out)
-    return df
+    """Canonical rows of the whole table, stored partitioned by month of ``day``.
+
+    The table goes to ``out`` (default: a fresh folder under the shared
+    checkpoint folder) and is returned as stored; later queries can read it
+    with :func:`read_canonical_table`, where period filters prune months.
+    """
+    out = out or work_path(spark, "canonical")
+    write_canonical(canonical(read_raw(spark, data_dir)), out)
+    return read_canonical_table(spark, out)
 
 
 FILTER_PERIOD_SQL = "WITH" + PERIOD_CTE + "\nSELECT * FROM period"

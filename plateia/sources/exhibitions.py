@@ -79,25 +79,42 @@ def start_text_in_period(start: dt.date, end: dt.date):
     return (F.col(START) >= F.lit(start.isoformat())) & (F.col(START) < F.lit(after.isoformat()))
 
 
+# Session setting naming a stored canonical table (see :func:`write_canonical`)
+# that analytic jobs read instead of converting the raw master on every query.
+CANONICAL_TABLE_CONF = "plateia.canonicalTable"
+
+
 def read_canonical(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
                    period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Canonical rows of the raw master found in ``data_dir``.
 
     With ``period``, the raw start text is range-filtered in the scan first,
-    so only rows whose text lies in the period's range are converted.
+    so only rows whose text lies in the period's range are converted.  When
+    the session names a stored canonical table (``plateia.canonicalTable``)
+    and no raw column is asked for, that table is read instead.
     """
+    stored = spark.conf.get(CANONICAL_TABLE_CONF, None)
+    if stored and not extra:
+        return read_canonical_table(spark, stored, period)
     raw = read_raw(spark, data_dir)
     if period is not None:
         raw = raw.where(start_text_in_period(*period))
     return canonical(raw, extra)
 
 
-def read_canonical_table(spark: SparkSession, path: str) -> DataFrame:
+def read_canonical_table(spark: SparkSession, path: str,
+                         period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """A canonical table written by :func:`write_canonical` (partitioned by month).
 
-    Filters on ``day`` prune month folders and are pushed into the Parquet scan.
+    With ``period``, the month folders outside it are pruned and the day range
+    is pushed into the Parquet scan.
     """
-    return spark.read.parquet(path).select(*CANONICAL_COLUMNS)
+    df = spark.read.schema(CANONICAL_SCHEMA + ", month string").parquet(path)
+    if period is not None:
+        lo, hi = period
+        df = df.where(F.col("month").between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m"))
+                      & F.col("day").between(F.lit(lo), F.lit(hi)))
+    return df.select(*CANONICAL_COLUMNS)
 
 
 def write_canonical(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -53,3 +53,20 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
 def test_overview_reads_its_sessions_once(spark, sf001):
     plan = _plan(overview.overview_panels_job(spark, sf001))
     assert "InMemoryTableScan" in plan
+
+
+def test_stored_canonical_table_prunes_months(spark, sf001):
+    from plateia.session import work_path
+    from plateia.sources.exhibitions import CANONICAL_TABLE_CONF
+    stored = work_path(spark, "test_canonical")
+    dashboard.canonical_exhibitions(spark, sf001, out=stored)
+    expected = sorted(tuple(r) for r in dashboard.top_titles_by_audience_job(spark, sf001).collect())
+    spark.conf.set(CANONICAL_TABLE_CONF, stored)
+    try:
+        job = dashboard.top_titles_by_audience_job(spark, sf001)
+        plan = _plan(job)
+        got = sorted(tuple(r) for r in job.collect())
+    finally:
+        spark.conf.unset(CANONICAL_TABLE_CONF)
+    assert got == expected
+    assert "PartitionFilters: [isnotnull(month" in plan and "2023-01" in plan
