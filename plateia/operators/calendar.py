@@ -101,3 +101,15 @@ def national_share_by_year(df: DataFrame, home_country: str = "BRASIL") -> DataF
                          F.when(F.col("audience") != 0, F.col("audience").cast("double")))
     return agg.select("year", "audience", "sessions", F.coalesce("home_audience", F.lit(0)).alias("home_audience"),
                       share.alias("home_share"))
+
+
+def session_time_profile(df: DataFrame) -> DataFrame:
+    """Sessions, audience and audience per session by state and hour of the session start.
+
+    ``df`` carries ``state``, ``audience`` and ``start`` (the raw start text);
+    rows whose start has no time of day are left out.
+    """
+    hour = F.when(F.length("start") == 19, F.substring("start", 12, 2).try_cast("int"))
+    agg = (df.where(hour.isNotNull()).groupBy("state", hour.alias("hour"))
+             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("audience").alias("audience")))
+    return agg.withColumn("avg_audience", F.col("audience").cast("double") / F.col("sessions"))

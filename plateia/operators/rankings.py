@@ -136,3 +136,19 @@ def top_complexes(df: DataFrame, k: int = 10) -> DataFrame:
                   F.max("city").alias("city"), F.sum("audience").alias("audience"),
                   F.count(F.lit(1)).alias("sessions")))
     return top_k(agg, "complex_id", "audience", k)
+
+
+def exhibitor_title_mix(df: DataFrame, home_country: str = "BRASIL") -> DataFrame:
+    """Per exhibitor: audience, home-country audience and share, distinct titles, sessions.
+
+    ``df`` carries ``exhibitor``, ``title``, ``country`` and ``audience``.
+    """
+    home = F.col("country") == F.lit(home_country)
+    agg = df.groupBy("exhibitor").agg(
+        F.sum("audience").alias("audience"),
+        F.coalesce(F.sum(F.when(home, F.col("audience"))), F.lit(0)).alias("home_audience"),
+        F.countDistinct("title").alias("titles"),
+        F.count(F.lit(1)).alias("sessions"))
+    share = F.try_divide(F.col("home_audience").cast("double"),
+                         F.when(F.col("audience") != 0, F.col("audience").cast("double")))
+    return agg.select("exhibitor", "audience", "home_audience", share.alias("home_share"), "titles", "sessions")

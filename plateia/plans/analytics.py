@@ -248,3 +248,39 @@ def top_complexes_job(spark: SparkSession, data_dir: str, start=PERIOD_START, en
             .select(F.col("REGISTRO_COMPLEXO").alias("complex_id"), F.col("NOME_COMPLEXO").alias("complex"),
                     "state", "city", "audience"))
     return rankings.top_complexes(rows, k)
+
+
+SESSION_TIME_PROFILE_SQL = """
+WITH t AS (SELECT UF_SALA_COMPLEXO AS state, CAST(round_even(PUBLICO, 0) AS BIGINT) AS audience,
+                  CASE WHEN length(DT_INICIO_EXIBICAO) = 19 THEN TRY_CAST(substr(DT_INICIO_EXIBICAO, 12, 2) AS INTEGER) END AS hour
+           FROM exhibitions)
+SELECT state, hour, count(*) AS sessions, CAST(sum(audience) AS BIGINT) AS audience,
+       CAST(sum(audience) AS DOUBLE) / count(*) AS avg_audience
+FROM t WHERE hour IS NOT NULL GROUP BY 1, 2"""
+
+
+def session_time_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When people go to the cinema: sessions and audience by state and hour of the day."""
+    rows = canonical_rows(spark, data_dir, ["DT_INICIO_EXIBICAO"]).select(
+        "state", "audience", F.col("DT_INICIO_EXIBICAO").alias("start"))
+    return calendar.session_time_profile(rows)
+
+
+EXHIBITOR_TITLE_MIX_SQL = "WITH" + CANONICAL_CTE.replace(
+    "MUNICIPIO_SALA_COMPLEXO AS city,",
+    "MUNICIPIO_SALA_COMPLEXO AS city, RAZAO_SOCIAL_EXIBIDORA AS exhibitor, PAIS_OBRA AS country,") + """,
+period AS (SELECT * FROM canonical WHERE day BETWEEN DATE '2023-01-01' AND DATE '2023-12-31')
+SELECT exhibitor, CAST(sum(audience) AS BIGINT) AS audience,
+       CAST(coalesce(sum(audience) FILTER (WHERE country = 'BRASIL'), 0) AS BIGINT) AS home_audience,
+       CAST(coalesce(sum(audience) FILTER (WHERE country = 'BRASIL'), 0) AS DOUBLE) / nullif(sum(audience), 0) AS home_share,
+       count(DISTINCT title) AS titles, count(*) AS sessions
+FROM period GROUP BY exhibitor"""
+
+
+def exhibitor_title_mix_job(spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END,
+                            home_country: str = "BRASIL") -> DataFrame:
+    """Each exhibitor's audience split between national and foreign films, and its title count."""
+    rows = (period_rows(spark, data_dir, start, end, ["RAZAO_SOCIAL_EXIBIDORA", "PAIS_OBRA"])
+            .select(F.col("RAZAO_SOCIAL_EXIBIDORA").alias("exhibitor"), "title",
+                    F.col("PAIS_OBRA").alias("country"), "audience"))
+    return rankings.exhibitor_title_mix(rows, home_country)

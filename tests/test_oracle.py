@@ -54,6 +54,8 @@ CASES = [
     (analytics.late_reports_job, analytics.LATE_REPORTS_SQL),
     (analytics.national_share_by_year_job, analytics.NATIONAL_SHARE_BY_YEAR_SQL),
     (analytics.top_complexes_job, analytics.TOP_COMPLEXES_SQL),
+    (analytics.session_time_profile_job, analytics.SESSION_TIME_PROFILE_SQL),
+    (analytics.exhibitor_title_mix_job, analytics.EXHIBITOR_TITLE_MIX_SQL),
     (quality.data_quality_profile_job, quality.DATA_QUALITY_PROFILE_SQL),
     (quality.duplicate_sessions_job, quality.DUPLICATE_SESSIONS_SQL),
     (quality.city_namesakes_job, quality.CITY_NAMESAKES_SQL),
