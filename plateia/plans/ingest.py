@@ -43,9 +43,6 @@ REPORT_SCHEMA = "source_id string, format string, status string, row_count bigin
 _DECODERS = {"csv": decode_csv, "json": decode_json, "parquet": decode_parquet, "xlsx": decode_xlsx}
 
 
-_path_exists = path_exists
-
-
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "ingest_manifest"))
 
@@ -226,7 +223,7 @@ def build_master_job(spark: SparkSession, data_dir: str, out: str | None = None,
     ``refresh`` is set.
     """
     out = out or work_path(spark, "master")
-    if refresh or not _path_exists(spark, f"{out}/_SUCCESS"):
+    if refresh or not path_exists(spark, f"{out}/_SUCCESS"):
         records, _ = _decoded_sources(spark, data_dir, ("csv", "json", "parquet", "xlsx"))
         write_master(records, out)
     master = spark.read.parquet(out)
@@ -272,7 +269,7 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
                  .withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz")))
     if batch_id is None:
         log.write.mode("append").parquet(f"{out}/manifest")
-        if _path_exists(spark, f"{out}/converted"):
+        if path_exists(spark, f"{out}/converted"):
             converted = spark.read.parquet(f"{out}/converted")
             write_master(converted.drop("source_key"), f"{out}/master")
     else:

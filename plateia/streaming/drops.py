@@ -16,14 +16,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.plans.ingest import REPORT_SCHEMA, _path_exists, ingest
+from plateia.plans.ingest import REPORT_SCHEMA, ingest
+from plateia.session import path_exists
 
 MANIFEST_COLUMNS = ["source_id", "format", "status", "row_count", "error", "loaded_at"]
 
 
 def own_log(spark: SparkSession, out: str, before: int) -> DataFrame | None:
     """Manifest rows this job wrote in batches before ``before``."""
-    if not _path_exists(spark, f"{out}/manifest"):
+    if not path_exists(spark, f"{out}/manifest"):
         return None
     log = spark.read.parquet(f"{out}/manifest")
     return log.where(F.col("batch") < before).select(*MANIFEST_COLUMNS)
@@ -57,7 +58,7 @@ def stream_report(spark: SparkSession, out: str, manifest: DataFrame) -> DataFra
     one is reported once, as written; sources skipped because of the given
     manifest stay skipped.
     """
-    if not _path_exists(spark, f"{out}/report"):
+    if not path_exists(spark, f"{out}/report"):
         return spark.createDataFrame([], REPORT_SCHEMA)
     reports = spark.read.parquet(f"{out}/report")
     rank = F.when(F.col("status") == "skipped", F.lit(0)).otherwise(F.lit(1))

@@ -3,7 +3,6 @@ beats a naive baseline on held-out weeks; film groups equal a union-find."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 import numpy as np
 import pandas as pd

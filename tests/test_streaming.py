@@ -90,3 +90,47 @@ def test_payload_upsert_equals_batch_merge(spark, odd):
     got = payloads.run_cache_upsert(spark, cache, landing, f"{work}/table", f"{work}/checkpoint",
                                     glob="*.parquet", files_per_batch=1)
     assert _rows(got) == _rows(merge_payloads(cache, fetches))
+
+
+def test_drop_stream_loads_each_source_once(spark, sf001):
+    from plateia.plans.ingest import ingest_drops_job, read_manifest
+    from plateia.streaming.drops import run_drop_stream
+    drops_table = spark.read.parquet(table_path(sf001, "drop_files"))
+    work = work_path(spark, "test_drop_stream")
+    landing = f"{work}/landing"
+    os.makedirs(_local(landing))
+    ordered = drops_table.withColumn("_part", F.ntile(3).over(Window.orderBy("modificationTime")))
+    for part in (1, 2, 3):
+        folder = f"{work}/staged_{part}"
+        ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(folder)
+
+    def deliver(part):
+        folder = _local(f"{work}/staged_{part}")
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(f"{folder}/{f}", f"{_local(landing)}/wave{part}-{f}")
+
+    manifest = read_manifest(spark, sf001)
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+
+    def stream():
+        return (spark.readStream.schema(drops_table.schema).option("maxFilesPerTrigger", 1)
+                .parquet(landing))
+
+    deliver(1)
+    run_drop_stream(spark, stream(), manifest, out, checkpoint)
+    deliver(2)
+
+    def crash(batch_id):
+        raise Crash(f"stopped after writing batch {batch_id}")
+
+    with pytest.raises(Exception):
+        run_drop_stream(spark, stream(), manifest, out, checkpoint, on_batch=crash)
+    deliver(3)
+    report = run_drop_stream(spark, stream(), manifest, out, checkpoint)
+    got = {r["source_id"]: (r["status"], r["row_count"]) for r in report.collect()}
+    batch = {r["source_id"]: (r["status"], r["row_count"]) for r in
+             ingest_drops_job(spark, sf001, out=f"{work}/batch").collect()}
+    assert got == batch
+    written = sum(n for status, n in got.values() if status == "written")
+    assert spark.read.parquet(f"{out}/master").count() == written
