@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateia.functions.columns import period_label
+from plateia import versions
 from plateia.session import ensure_checkpoint_dir
 
 
@@ -100,8 +101,13 @@ DICTIONARY_SCHEMA = "title string, position bigint"
 
 
 def store_title_dictionary(titles: DataFrame, path: str) -> None:
-    """Write the numbered title list as CSV (header ``title,position``)."""
-    titles.select("title", "position").write.mode("overwrite").options(**_DICTIONARY_CSV).csv(path)
+    """Store the numbered title list as CSV (header ``title,position``) as a new version at ``path``."""
+    writer = titles.select("title", "position").write.mode("errorifexists").options(**_DICTIONARY_CSV)
+    versions.write_next(titles.sparkSession, path, writer.csv)
+
+
+def has_title_dictionary(spark, path: str) -> bool:
+    return versions.latest(spark, path) is not None
 
 
 # Marker for a quoted empty field while reading; it cannot occur in a title.
@@ -109,7 +115,7 @@ _EMPTY_MARK = "\u0000"
 
 
 def read_title_dictionary(spark, path: str) -> DataFrame:
-    """Read a stored title list back, exactly as written (empty title and NULL kept apart)."""
+    """Read the latest stored title list back, exactly as written (empty title and NULL kept apart)."""
     df = (spark.read.schema(DICTIONARY_SCHEMA).options(**_DICTIONARY_CSV)
-               .option("emptyValue", _EMPTY_MARK).csv(path))
+               .option("emptyValue", _EMPTY_MARK).csv(versions.latest_path(spark, path)))
     return df.withColumn("title", F.when(F.col("title") == _EMPTY_MARK, F.lit("")).otherwise(F.col("title")))

@@ -17,7 +17,7 @@ from plateia.plans.common import (
     CANONICAL_CTE, DEFAULT_STATES, DEFAULT_TODAY, PERIOD_CTE, PERIOD_END, PERIOD_START,
     canonical_rows, period_rows, rows_of_title,
 )
-from plateia.session import path_exists, table_path, work_path
+from plateia.session import table_path, work_path
 from plateia.sources.exhibitions import EXHIBITOR, canonical, read_canonical_table, read_raw, write_canonical
 
 
@@ -78,7 +78,7 @@ def refresh_title_dictionary_job(spark: SparkSession, data_dir: str, refresh: bo
     """The stored sorted title list: rebuilt when ``refresh`` is set or none is stored,
     otherwise returned unchanged (even if the sessions changed since)."""
     out = out or work_path(spark, "title_dictionary")
-    if refresh or not path_exists(spark, f"{out}/_SUCCESS"):
+    if refresh or not facets.has_title_dictionary(spark, out):
         facets.store_title_dictionary(distinct_titles_job(spark, data_dir), out)
     return facets.read_title_dictionary(spark, out)
 

@@ -18,11 +18,13 @@ outcome in the manifest -> rebuild the master from every converted table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.session import ensure_checkpoint_dir, path_exists, table_path, work_path
+from plateia import versions
+from plateia.session import ensure_checkpoint_dir, table_path, work_path
 from plateia.sources import drops
 from plateia.sources.text_records import decode_csv, decode_json, decode_parquet
 from plateia.sources.workbooks import decode_xlsx
@@ -39,6 +41,9 @@ MASTER_COLUMNS = ["DT_INICIO_EXIBICAO", "TITULO_BRASIL", "UF_SALA_COMPLEXO", "MU
 PARQUET_COLUMNS = ["UF_SALA_COMPLEXO", "MUNICIPIO_SALA_COMPLEXO", "TITULO_BRASIL", "DT_INICIO_EXIBICAO",
                    "PUBLICO", "REGISTRO_SALA", "EXTRA_LOTE"]
 REPORT_SCHEMA = "source_id string, format string, status string, row_count bigint, error string"
+# Converted tables: decoded records under run=<id>/source_key=<key>/.
+CONVERTED_SCHEMA = ("source_id string, row_number bigint, fields map<string,string>, types map<string,string>, "
+                    "format string, run string, source_key string")
 
 _DECODERS = {"csv": decode_csv, "json": decode_json, "parquet": decode_parquet, "xlsx": decode_xlsx}
 
@@ -102,12 +107,16 @@ def outcome(status: DataFrame) -> DataFrame:
                           .alias("error"))
 
 
-def write_converted(records: DataFrame, path: str) -> None:
-    """Store each source's records in its own folder (dynamic partition overwrite)."""
+def write_converted(records: DataFrame, root: str, run: str) -> None:
+    """Store each source's records in its own folder, under this run's folder.
+
+    A source converted again by a later run (after a stop before its manifest
+    row was written) gets a new folder; the master only takes the run that
+    the manifest records, so nothing is overwritten and nothing counted twice.
+    """
     keyed = records.withColumn("source_key", F.substring(F.sha2(F.col("source_id"), 256), 1, 20))
-    (keyed.repartition("source_key")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("source_key").parquet(path))
+    (keyed.repartition("source_key").write.mode("errorifexists")
+          .partitionBy("source_key").parquet(f"{root}/run={run}"))
 
 
 def master_rows(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -131,15 +140,26 @@ def column_names(records: DataFrame) -> list[str]:
     return front + sorted(n for n in names if n not in front)
 
 
-def write_master(records: DataFrame, path: str) -> None:
-    """Union every record by column name into the master table at ``path`` (replacing it).
+def aligned_master(records: DataFrame) -> DataFrame:
+    """Records aligned by column name into master rows.
 
     The records are checkpointed first: the column names are read from the
-    stored records, and the master is written from them, without decoding twice.
+    stored records, and the rows are built from them, without decoding twice.
     """
     ensure_checkpoint_dir(records.sparkSession)
     stored = records.checkpoint()
-    master_rows(stored, column_names(stored)).write.mode("overwrite").parquet(path)
+    return master_rows(stored, column_names(stored))
+
+
+def write_master(records: DataFrame, root: str) -> None:
+    """Store the master built from ``records`` as the next version at ``root``."""
+    rows = aligned_master(records)
+    versions.write_next(records.sparkSession, root, rows.write.mode("errorifexists").parquet)
+
+
+def read_master(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest committed master at ``root``."""
+    return versions.read_latest(spark, root)
 
 
 # --- jobs -------------------------------------------------------------------------
@@ -223,11 +243,10 @@ def build_master_job(spark: SparkSession, data_dir: str, out: str | None = None,
     ``refresh`` is set.
     """
     out = out or work_path(spark, "master")
-    if refresh or not path_exists(spark, f"{out}/_SUCCESS"):
+    if refresh or versions.latest(spark, out) is None:
         records, _ = _decoded_sources(spark, data_dir, ("csv", "json", "parquet", "xlsx"))
         write_master(records, out)
-    master = spark.read.parquet(out)
-    return master.select("source_id", *MASTER_COLUMNS)
+    return read_master(spark, out).select("source_id", *MASTER_COLUMNS)
 
 
 def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
@@ -235,13 +254,16 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
            loaded_at: dt.datetime | None = None, batch_id: int | None = None) -> DataFrame:
     """Run one ingestion pass and return its report (one row per source).
 
-    ``out`` receives ``converted/`` (one folder per source), ``manifest/``
-    (log rows of written and failed sources) and ``master/``.  A plain pass
-    appends to the manifest log and rebuilds the master from every converted
-    source.  A streaming pass (``batch_id`` set) writes its log rows and its
-    sources' master rows under ``batch=<id>`` instead, replacing them if the
-    batch is replayed, so each source reaches the master exactly once.
+    ``out`` receives ``converted/run=<id>/`` (one folder per source),
+    ``manifest/`` (log rows of written and failed sources, with their run) and
+    the master.  A plain pass appends to the manifest log and stores a new
+    version of ``master/`` built from every converted source the log records
+    as written.  A streaming pass (``batch_id`` set) stores its log rows and
+    its sources' master rows under ``batch=<id>`` (a replayed batch writes a
+    new attempt that readers ignore once one is committed), so each source
+    reaches the master exactly once.  Nothing is overwritten or deleted.
     """
+    run = uuid.uuid4().hex[:16]
     expanded = expanded_drops(files.where(~F.lit(loose_only)))
     sources = drops.ingestible(drops.all_sources(files, expanded)).where(F.col("format").isin(*formats))
     if loose_only:
@@ -255,8 +277,7 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
     records, status = decode_all(todo, formats)
     report = outcome(status).checkpoint()
     ok = report.where(F.col("status") == "written").select("source_id")
-    kept = records.join(ok, "source_id", "left_semi")
-    write_converted(kept, f"{out}/converted")
+    write_converted(records.join(ok, "source_id", "left_semi"), f"{out}/converted", run)
     archives = drops.failed_archives(expanded).select(
         "source_id", "format", F.lit("failed").alias("status"), F.lit(None).cast("bigint").alias("row_count"),
         "error")
@@ -266,16 +287,19 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
     full = report.unionByName(archives).unionByName(skipped)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log = (report.unionByName(archives).where(F.col("status").isin("written", "failed"))
-                 .withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz")))
+                 .withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz"))
+                 .withColumn("run", F.lit(run)))
     if batch_id is None:
         log.write.mode("append").parquet(f"{out}/manifest")
-        if path_exists(spark, f"{out}/converted"):
-            converted = spark.read.parquet(f"{out}/converted")
-            write_master(converted.drop("source_key"), f"{out}/master")
+        mine = spark.read.parquet(f"{out}/manifest").where(F.col("status") == "written").select("source_id", "run")
+        converted = (spark.read.schema(CONVERTED_SCHEMA).parquet(f"{out}/converted")
+                          .join(mine, ["source_id", "run"], "left_semi"))
+        write_master(converted.drop("source_key", "run"), f"{out}/master")
     else:
-        converted = spark.read.parquet(f"{out}/converted").join(ok, "source_id", "left_semi")
-        write_master(converted.drop("source_key"), f"{out}/master/batch={batch_id}")
-        log.write.mode("overwrite").parquet(f"{out}/manifest/batch={batch_id}")
+        converted = (spark.read.schema(CONVERTED_SCHEMA).parquet(f"{out}/converted")
+                          .where(F.col("run") == run).drop("source_key", "run"))
+        versions.write_batch(aligned_master(converted), f"{out}/master_batches", batch_id)
+        versions.write_batch(log, f"{out}/manifest", batch_id)
     return full
 
 

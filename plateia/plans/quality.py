@@ -94,7 +94,7 @@ def validate_master_job(spark: SparkSession, data_dir: str, out: str | None = No
     out = out or work_path(spark, "validate_master")
     raw = read_raw(spark, data_dir)
     write_canonical(quality.passing_canonical(raw), f"{out}/canonical")
-    quality.quarantined(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quality.quarantined(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -117,7 +117,7 @@ def read_canonical_table(spark: SparkSession, path: str,
     return df.select(*CANONICAL_COLUMNS)
 
 
-def write_canonical(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_canonical(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store canonical rows partitioned by calendar month of ``day``.
 
     Rows are range-partitioned by day before the write, so each task covers a

@@ -33,4 +33,4 @@ def write_feature_collection(shapes: DataFrame, path: str) -> None:
                        F.to_json(F.struct(F.col("sigla"))), F.lit(',"geometry":'), F.col("geometry"), F.lit("}"))
     collection = shapes.agg(F.concat(F.lit('{"type":"FeatureCollection","features":['),
                                      F.concat_ws(",", F.collect_list(feature)), F.lit("]}")).alias("value"))
-    collection.coalesce(1).write.mode("overwrite").text(path)
+    collection.coalesce(1).write.mode("errorifexists").text(path)

@@ -16,18 +16,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateia import versions
 from plateia.plans.ingest import REPORT_SCHEMA, ingest
-from plateia.session import path_exists
 
 MANIFEST_COLUMNS = ["source_id", "format", "status", "row_count", "error", "loaded_at"]
 
 
 def own_log(spark: SparkSession, out: str, before: int) -> DataFrame | None:
     """Manifest rows this job wrote in batches before ``before``."""
-    if not path_exists(spark, f"{out}/manifest"):
-        return None
-    log = spark.read.parquet(f"{out}/manifest")
-    return log.where(F.col("batch") < before).select(*MANIFEST_COLUMNS)
+    log = versions.read_batches(spark, f"{out}/manifest", before=before)
+    return None if log is None else log.select(*MANIFEST_COLUMNS)
 
 
 def run_drop_stream(spark: SparkSession, drops_stream: DataFrame, manifest: DataFrame, out: str,
@@ -41,7 +39,7 @@ def run_drop_stream(spark: SparkSession, drops_stream: DataFrame, manifest: Data
         known = given if mine is None else given.unionByName(mine)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         report = ingest(spark, files, known, out, loaded_at=stamp, batch_id=batch_id)
-        report.write.mode("overwrite").parquet(f"{out}/report/batch={batch_id}")
+        versions.write_batch(report, f"{out}/report", batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -51,6 +49,11 @@ def run_drop_stream(spark: SparkSession, drops_stream: DataFrame, manifest: Data
     return stream_report(spark, out, manifest)
 
 
+def stream_master(spark: SparkSession, out: str) -> DataFrame | None:
+    """Master rows appended by the stream's batches (one committed attempt each)."""
+    return versions.read_batches(spark, f"{out}/master_batches")
+
+
 def stream_report(spark: SparkSession, out: str, manifest: DataFrame) -> DataFrame:
     """One row per source seen by the stream, from the batches' reports.
 
@@ -58,9 +61,9 @@ def stream_report(spark: SparkSession, out: str, manifest: DataFrame) -> DataFra
     one is reported once, as written; sources skipped because of the given
     manifest stay skipped.
     """
-    if not path_exists(spark, f"{out}/report"):
+    reports = versions.read_batches(spark, f"{out}/report")
+    if reports is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    reports = spark.read.parquet(f"{out}/report")
     rank = F.when(F.col("status") == "skipped", F.lit(0)).otherwise(F.lit(1))
     best = (reports.withColumn("_rank", F.struct(rank, F.col("batch")))
                    .groupBy("source_id")

@@ -1,63 +1,26 @@
 """Versioned snapshot tables: the upsert target of the streaming jobs.
 
-Each micro-batch writes a complete new version of the table, named by its
-batch id, from the previous committed version and the batch's rows.  A
-version is visible only once its ``_SUCCESS`` marker exists, so readers never
-see a half-written table, and a replayed batch rewrites the same version.
+Each micro-batch writes a complete new version of the table, numbered by its
+batch id, from the previous committed version and the batch's rows (see
+:mod:`plateia.versions`: a replayed batch writes a new attempt of the same
+version and readers take one committed attempt, so nothing is overwritten).
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(-?\d+)$")
+from plateia.versions import latest, read_latest, read_version, write_version
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
-def latest(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Highest committed version (below ``before`` when given)."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{root}/v={version}")
-
-
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    v = latest(spark, root)
-    return None if v is None else read_version(spark, root, v)
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+__all__ = ["latest", "read_latest", "read_version", "write_version", "upsert", "replace_keys"]
 
 
 def upsert(batch: DataFrame, batch_id: int, root: str, empty: DataFrame,
            merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Write version ``batch_id`` = ``merge(previous version or empty, batch)``."""
-    spark = batch.sparkSession
+    spark: SparkSession = batch.sparkSession
     prev = latest(spark, root, before=batch_id)
     current = empty if prev is None else read_version(spark, root, prev)
     write_version(merge(current, batch), root, batch_id)

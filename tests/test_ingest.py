@@ -115,21 +115,21 @@ def test_ingest_reports_every_source_and_reruns_add_nothing(spark, files):
     assert first["/landing/b1/pacote_parcial.zip"]["format"] == "zip"
     assert first[f"{ZIP}!planilhas/mov_04.xlsx"]["row_count"] == 3
     written = sum(r["row_count"] for r in first.values() if r["status"] == "written")
-    master = spark.read.parquet(f"{out}/master")
+    master = ingest.read_master(spark, f"{out}/master")
     assert master.count() == written
     manifest = spark.read.parquet(f"{out}/manifest")
     again = ingest.ingest(spark, files, manifest, out).collect()
     assert {r["status"] for r in again if r["source_id"] in
             {k for k, v in first.items() if v["status"] == "written"}} == {"skipped"}
     assert not [r for r in again if r["status"] == "written"]
-    assert spark.read.parquet(f"{out}/master").count() == written
+    assert ingest.read_master(spark, f"{out}/master").count() == written
 
 
 def test_master_aligns_columns_by_name(spark, files):
     out = work_path(spark, "test_master")
     empty_manifest = spark.createDataFrame([], fx.MANIFEST_SCHEMA)
     ingest.ingest(spark, files, empty_manifest, out)
-    master = spark.read.parquet(f"{out}/master")
+    master = ingest.read_master(spark, f"{out}/master")
     assert dict(master.dtypes)["PUBLICO"] == "double"
     moved = master.where(F.col("source_id") == f"{ZIP}!dados/extra/mov_01.csv")
     got = sorted((r["TITULO_BRASIL"], r["PUBLICO"], r["CPB_ROE"]) for r in moved.collect())

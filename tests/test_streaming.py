@@ -94,7 +94,7 @@ def test_payload_upsert_equals_batch_merge(spark, odd):
 
 def test_drop_stream_loads_each_source_once(spark, sf001):
     from plateia.plans.ingest import ingest_drops_job, read_manifest
-    from plateia.streaming.drops import run_drop_stream
+    from plateia.streaming.drops import run_drop_stream, stream_master
     drops_table = spark.read.parquet(table_path(sf001, "drop_files"))
     work = work_path(spark, "test_drop_stream")
     landing = f"{work}/landing"
@@ -133,4 +133,4 @@ def test_drop_stream_loads_each_source_once(spark, sf001):
              ingest_drops_job(spark, sf001, out=f"{work}/batch").collect()}
     assert got == batch
     written = sum(n for status, n in got.values() if status == "written")
-    assert spark.read.parquet(f"{out}/master").count() == written
+    assert stream_master(spark, out).count() == written
