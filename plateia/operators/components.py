@@ -3,9 +3,12 @@
 Titles and registry codes are nodes; a session row carrying both links them.
 Components are found by iterative minimum-label propagation: each code takes
 the smallest label of its titles, each title the smallest label of its codes,
-until no label changes.  Every iteration is two joins and two aggregations
-over the distinct edges, and its result is checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor costs one step.
+and then each title jumps to the label of its label (pointer jumping), until
+no label changes.  The jump makes long title-code chains converge in a
+logarithmic number of rounds instead of one round per link.  Every round is a
+few joins and aggregations over the distinct edges, and its result is
+checkpointed to the shared checkpoint folder so lineage stays short and a lost
+executor costs one round.
 """
 
 from __future__ import annotations
@@ -37,10 +40,14 @@ def title_components(titles: DataFrame, edges: DataFrame) -> DataFrame:
                            .agg(F.min("label").alias("label")))
         offered = (edges.join(code_label, "code").groupBy("title")
                         .agg(F.min("label").alias("offered")))
-        updated = (labels.join(offered, "title", "left")
-                         .select("title", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                                 (F.col("offered") < F.col("label")).alias("_changed"))
-                         .checkpoint())
+        stepped = (labels.join(offered, "title", "left")
+                         .select("title", F.col("label").alias("_old"),
+                                 F.least("label", F.coalesce("offered", "label")).alias("label")))
+        parents = stepped.select(F.col("title").alias("label"), F.col("label").alias("_parent"))
+        updated = (stepped.join(parents, "label", "left")
+                          .select("title", F.least("label", F.coalesce("_parent", "label")).alias("label"), "_old")
+                          .withColumn("_changed", F.col("label") < F.col("_old"))
+                          .checkpoint())
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("title", "label")
         if changed == 0:

@@ -97,12 +97,15 @@ def test_components_equal_union_find(spark, odd):
 
 
 def test_components_follow_long_chains(spark):
-    # Made-up chain t0-c0-t1-c1-...: every title ends in one group.
-    edges = spark.createDataFrame([(f"t{i:02d}", f"c{i}") for i in range(12)] +
-                                  [(f"t{i + 1:02d}", f"c{i}") for i in range(11)], "title string, code string")
-    titles = edges.select("title").distinct()
-    got = components.title_components(titles, edges).collect()
-    assert {r["group_title"] for r in got} == {"t00"} and {r["titles"] for r in got} == {12}
+    # Made-up chain t00-c0-t01-c1-...: every title ends in one group.
+    n = 40
+    edges = spark.createDataFrame([(f"t{i:02d}", f"c{i}") for i in range(n)] +
+                                  [(f"t{i + 1:02d}", f"c{i}") for i in range(n - 1)], "title string, code string")
+    titles = edges.select("title").distinct().union(spark.createDataFrame([("zz",)], "title string"))
+    got = {r["title"]: r for r in components.title_components(titles, edges).collect()}
+    assert {got[f"t{i:02d}"]["group_title"] for i in range(n)} == {"t00"}
+    assert got["t05"]["titles"] == n and got["t05"]["codes"] == n
+    assert (got["zz"]["group_title"], got["zz"]["titles"], got["zz"]["codes"]) == ("zz", 1, 0)
 
 
 def test_forecast_beats_flat_average_on_held_out_weeks(spark, sf001):
