@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plateia.operators.facets import most_shown_title
 from plateia.operators.filters import as_date, filter_period
-from plateia.sources.exhibitions import read_canonical
+from plateia.sources.exhibitions import read_canonical, read_raw
 
 # Default period of the dashboard panels and of the whole-table per-title panels.
 PERIOD_START = dt.date(2023, 1, 1)
@@ -48,12 +48,20 @@ def period_rows(spark: SparkSession, data_dir: str, start, end, extra: list[str]
     return filter_period(read_canonical(spark, data_dir, extra, period=(lo, hi)), lo, hi)
 
 
-def rows_of_title(df: DataFrame, title: str | None) -> DataFrame:
+def rows_of_title(df: DataFrame, title: str | None, catalogue: DataFrame | None = None) -> DataFrame:
     """Rows of one title; without a title, rows of the title shown most often.
 
-    The default title is a one-row frame joined by broadcast (its size is one
-    row by construction), so no value travels through the driver.
+    The most shown title is counted over ``catalogue`` (a ``title`` column of
+    the whole table) when given, else over ``df``.  It is a one-row frame
+    joined by broadcast (its size is one row by construction), so no value
+    travels through the driver.
     """
     if title is not None:
         return df.where(F.col("title") == F.lit(title))
-    return df.join(F.broadcast(most_shown_title(df)), "title", "left_semi")
+    counted = df if catalogue is None else catalogue
+    return df.join(F.broadcast(most_shown_title(counted)), "title", "left_semi")
+
+
+def all_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title of every session row of the whole table."""
+    return read_raw(spark, data_dir).select(F.col("TITULO_BRASIL").alias("title"))

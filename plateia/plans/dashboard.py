@@ -15,7 +15,7 @@ from plateia.operators import facets, geo, rankings, series
 from plateia.operators.filters import FilterContext
 from plateia.plans.common import (
     CANONICAL_CTE, DEFAULT_STATES, DEFAULT_TODAY, PERIOD_CTE, PERIOD_END, PERIOD_START,
-    canonical_rows, period_rows, rows_of_title,
+    all_titles, canonical_rows, period_rows, rows_of_title,
 )
 from plateia.session import table_path, work_path
 from plateia.sources.exhibitions import EXHIBITOR, canonical, read_canonical_table, read_raw, write_canonical
@@ -251,14 +251,14 @@ TITLE_TOP_CITIES_SQL = _ranked_sql("city, CAST(sum(audience) AS BIGINT) AS audie
 def title_top_states_job(spark: SparkSession, data_dir: str, title: str | None = None,
                          start=PERIOD_START, end=PERIOD_END, k: int = 7) -> DataFrame:
     """For one title, the states where it drew the largest audience in the period."""
-    rows = rows_of_title(_period_rows(spark, data_dir, start, end), title)
+    rows = rows_of_title(_period_rows(spark, data_dir, start, end), title, all_titles(spark, data_dir))
     return rankings.top_states(rows, k)
 
 
 def title_top_cities_job(spark: SparkSession, data_dir: str, title: str | None = None,
                          start=PERIOD_START, end=PERIOD_END, k: int = 7) -> DataFrame:
     """For one title, the cities where it drew the largest audience in the period."""
-    rows = rows_of_title(_period_rows(spark, data_dir, start, end), title)
+    rows = rows_of_title(_period_rows(spark, data_dir, start, end), title, all_titles(spark, data_dir))
     return rankings.top_cities(rows, k)
 
 
@@ -273,7 +273,7 @@ FROM title_rows GROUP BY day"""
 def title_daily_series_job(spark: SparkSession, data_dir: str, title: str | None = None,
                            start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """For one title, audience and sessions per day in the period, with its label."""
-    rows = rows_of_title(_period_rows(spark, data_dir, start, end), title)
+    rows = rows_of_title(_period_rows(spark, data_dir, start, end), title, all_titles(spark, data_dir))
     return series.title_daily_series(rows)
 
 

@@ -202,3 +202,12 @@ def test_day_in_another_layout(spark):
     df = spark.createDataFrame([("05/03/2024 20:30",), ("31/02/2024 10:00",)], "t string")
     got = [r[0] for r in df.select(parse_day("t", "dd/MM/yyyy HH:mm")).collect()]
     assert got == [dt.date(2024, 3, 5), None]
+
+
+def test_default_title_is_counted_over_the_whole_table(spark):
+    from plateia.plans.common import rows_of_title
+    # Made-up rows: "B" has most rows overall, "A" most inside the period.
+    whole = spark.createDataFrame([("A",), ("B",), ("B",), ("B",)], "title string")
+    period = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3)], "title string, n int")
+    assert [r["title"] for r in rows_of_title(period, None, whole).collect()] == ["B"]
+    assert sorted(r["n"] for r in rows_of_title(period, None).collect()) == [1, 2]
