@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateia import versions
-from plateia.session import ensure_checkpoint_dir, table_path, work_path
+from plateia.session import ensure_checkpoint_dir, path_exists, table_path, work_path
 from plateia.sources import drops
 from plateia.sources.text_records import decode_csv, decode_json, decode_parquet
 from plateia.sources.workbooks import decode_xlsx
@@ -41,6 +41,8 @@ MASTER_COLUMNS = ["DT_INICIO_EXIBICAO", "TITULO_BRASIL", "UF_SALA_COMPLEXO", "MU
 PARQUET_COLUMNS = ["UF_SALA_COMPLEXO", "MUNICIPIO_SALA_COMPLEXO", "TITULO_BRASIL", "DT_INICIO_EXIBICAO",
                    "PUBLICO", "REGISTRO_SALA", "EXTRA_LOTE"]
 REPORT_SCHEMA = "source_id string, format string, status string, row_count bigint, error string"
+MANIFEST_SCHEMA = ("source_id string, format string, status string, row_count bigint, error string, "
+                   "loaded_at timestamp_ntz")
 # Converted tables: decoded records under run=<id>/source_key=<key>/.
 CONVERTED_SCHEMA = ("source_id string, row_number bigint, fields map<string,string>, types map<string,string>, "
                     "format string, run string, source_key string")
@@ -140,20 +142,22 @@ def column_names(records: DataFrame) -> list[str]:
     return front + sorted(n for n in names if n not in front)
 
 
-def aligned_master(records: DataFrame) -> DataFrame:
+def aligned_master(records: DataFrame, stored: bool = False) -> DataFrame:
     """Records aligned by column name into master rows.
 
-    The records are checkpointed first: the column names are read from the
-    stored records, and the rows are built from them, without decoding twice.
+    Unless ``stored`` says they already come from stored data, the records are
+    checkpointed first: the column names are read from them and the rows are
+    built from them without decoding twice.
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    stored = records.checkpoint()
-    return master_rows(stored, column_names(stored))
+    if not stored:
+        ensure_checkpoint_dir(records.sparkSession)
+        records = records.checkpoint()
+    return master_rows(records, column_names(records))
 
 
-def write_master(records: DataFrame, root: str) -> None:
+def write_master(records: DataFrame, root: str, stored: bool = False) -> None:
     """Store the master built from ``records`` as the next version at ``root``."""
-    rows = aligned_master(records)
+    rows = aligned_master(records, stored)
     versions.write_next(records.sparkSession, root, rows.write.mode("errorifexists").parquet)
 
 
@@ -245,7 +249,7 @@ def build_master_job(spark: SparkSession, data_dir: str, out: str | None = None,
     out = out or work_path(spark, "master")
     if refresh or versions.latest(spark, out) is None:
         records, _ = _decoded_sources(spark, data_dir, ("csv", "json", "parquet", "xlsx"))
-        write_master(records, out)
+        write_master(records, out, stored=True)
     return read_master(spark, out).select("source_id", *MASTER_COLUMNS)
 
 
@@ -294,15 +298,31 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
         mine = spark.read.parquet(f"{out}/manifest").where(F.col("status") == "written").select("source_id", "run")
         converted = (spark.read.schema(CONVERTED_SCHEMA).parquet(f"{out}/converted")
                           .join(mine, ["source_id", "run"], "left_semi"))
-        write_master(converted.drop("source_key", "run"), f"{out}/master")
+        write_master(converted.drop("source_key", "run"), f"{out}/master", stored=True)
     else:
         converted = (spark.read.schema(CONVERTED_SCHEMA).parquet(f"{out}/converted")
                           .where(F.col("run") == run).drop("source_key", "run"))
-        versions.write_batch(aligned_master(converted), f"{out}/master_batches", batch_id)
+        versions.write_batch(aligned_master(converted, stored=True), f"{out}/master_batches", batch_id)
         versions.write_batch(log, f"{out}/manifest", batch_id)
     return full
 
 
+def ingest_landing(spark: SparkSession, landing: str, out: str, manifest: str | None = None) -> DataFrame:
+    """Ingest the files below a landing folder (read with ``binaryFile``).
+
+    ``manifest`` names a stored manifest table; by default the log this job
+    keeps in ``out/manifest`` is used, so reruns skip what earlier runs wrote.
+    """
+    files = drops.scan_landing(spark, landing)
+    if manifest is not None:
+        known = spark.read.parquet(manifest)
+    elif path_exists(spark, f"{out}/manifest"):
+        known = spark.read.parquet(f"{out}/manifest")
+    else:
+        known = spark.createDataFrame([], MANIFEST_SCHEMA)
+    return ingest(spark, files, known, out)
+
+
 def ingest_drops_job(spark: SparkSession, data_dir: str, out: str | None = None,
                      manifest: DataFrame | None = None) -> DataFrame:
     """Ingest new files and archive members, skip written ones, report every source."""

@@ -135,3 +135,23 @@ def test_master_aligns_columns_by_name(spark, files):
     got = sorted((r["TITULO_BRASIL"], r["PUBLICO"], r["CPB_ROE"]) for r in moved.collect())
     assert got == [("FILME E", 7.0, None), ("FILME F", None, None)]
     assert "SALA.NOME" in master.columns and "EXTRA_LOTE" in master.columns
+
+
+def test_landing_folder_ingestion_and_rerun(spark, files):
+    import os
+
+    from plateia.session import work_path
+    root = work_path(spark, "test_landing")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    for row in fx.drop_rows():
+        target = os.path.join(local, "landing", row[0].lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(row[3])
+    out = f"{root}/out"
+    first = {r["source_id"].split("/landing/", 1)[-1]: r["status"]
+             for r in ingest.ingest_landing(spark, f"{root}/landing", out).collect()}
+    assert first["landing/b1/sessoes_a.csv"] == "written"
+    assert first["landing/b1/pacote_parcial.zip"] == "failed"
+    again = ingest.ingest_landing(spark, f"{root}/landing", out).collect()
+    assert not [r for r in again if r["status"] == "written"]
