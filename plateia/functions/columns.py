@@ -55,9 +55,12 @@ def parse_day(text: Column | str, fmt: str | None = None) -> Column:
 
 
 def whole_audience(value: Column | str) -> Column:
-    """Audience rounded to a whole number, halves to the even neighbour (2.5 -> 2, 3.5 -> 4)."""
+    """Audience rounded to a whole number, halves to the even neighbour (2.5 -> 2, 3.5 -> 4).
+
+    NaN and infinite admissions have no whole value and read as unknown (NULL).
+    """
     v = _col(value).cast("double")
-    return F.rint(v).cast("bigint")
+    return F.rint(v).try_cast("bigint")
 
 
 def round2_half_even(value: Column | str) -> Column:

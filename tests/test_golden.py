@@ -144,6 +144,8 @@ def test_scalar_conversions(spark):
     got = df.select(whole_audience("p").alias("a"), session_day("t").alias("d")).collect()
     assert [r["a"] for r in got] == [2, 3, 4]
     assert [r["d"] for r in got] == [dt.date(2024, 3, 5), dt.date(2024, 3, 5), None]
+    odd = spark.createDataFrame([(float("nan"),), (float("inf"),), (-0.5,)], "p double")
+    assert [r[0] for r in odd.select(whole_audience("p")).collect()] == [None, None, 0]
     vals = spark.createDataFrame([(0.125,), (0.545,), (1.015,)], "x double")
     assert [r[0] for r in vals.select(round2_half_even("x")).collect()] == [0.12, 0.55, 1.01]
 
