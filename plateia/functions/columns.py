@@ -94,11 +94,6 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.try_parse_json(t).isNotNull() & F.ltrim(t).startswith("{"), F.lit(False))
 
 
-def sum_or_null(value: Column | str) -> Column:
-    """SUM of non-NULL values, NULL when every value is NULL (Spark's SUM already does this)."""
-    return F.sum(_col(value))
-
-
 def utf8_text(data: Column | str) -> Column:
     """Bytes as UTF-8 text, NULL when they are not valid UTF-8 (never an error)."""
     return F.try_validate_utf8(_col(data).cast("string"))

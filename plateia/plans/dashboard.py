@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.functions.columns import day_label
 from plateia.operators import facets, geo, rankings, series
 from plateia.operators.filters import FilterContext
 from plateia.plans.common import (
@@ -364,8 +363,3 @@ def state_choropleth_job(spark: SparkSession, data_dir: str, start=PERIOD_START,
 def scan_state_shapes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per map feature with its geometry type, polygons, rings and points."""
     return geo.scan_state_shapes(spark.read.parquet(table_path(data_dir, "state_shapes")))
-
-
-def label_days(df: DataFrame) -> DataFrame:
-    """Add the ``dd/MM/yyyy`` label of ``day``."""
-    return df.withColumn("day_label", day_label("day"))

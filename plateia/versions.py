@@ -84,14 +84,6 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return write_attempt(f"{root}/v={version}", lambda path: df.write.mode("errorifexists").parquet(path))
 
 
-def write_next_version(df: DataFrame, root: str) -> int:
-    """Store ``df`` as the version after the latest one; returns its number."""
-    current = latest(df.sparkSession, root)
-    version = 0 if current is None else current + 1
-    write_version(df, root, version)
-    return version
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Store one micro-batch's rows under ``batch=<id>`` (a new attempt on every replay)."""
     return write_attempt(f"{root}/batch={batch_id}", lambda path: df.write.mode("errorifexists").parquet(path))
