@@ -174,3 +174,79 @@ def test_geojson_round_trip(spark, odd):
     back = read_feature_collection(spark, path)
     normal = {r["sigla"]: json.loads(r["geometry"]) for r in shapes.collect()}
     assert {r["sigla"]: json.loads(r["geometry"]) for r in back.collect()} == normal
+
+
+def _sources_with_bytes(data_dir):
+    out = []
+    for path, content in zip(_drops(data_dir).path, _drops(data_dir).content):
+        out.append((path, None, content))
+        if path.lower().endswith(".zip"):
+            archive = None
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(content))
+            except zipfile.BadZipFile:
+                continue
+            for info in archive.infolist():
+                if not info.is_dir():
+                    out.append((path, info.filename, archive.read(info)))
+    return out
+
+
+def _ext(name):
+    base = name.rsplit("/", 1)[-1]
+    return base.rpartition(".")[2].lower() if "." in base else ""
+
+
+def test_stem_collisions(spark, odd):
+    stems: dict = {}
+    for path, member, _ in _sources_with_bytes(odd):
+        ext = _ext(member or path)
+        if (member is None and ext == "csv") or (member is not None and ext in ("csv", "json", "xlsx", "parquet")):
+            base = (member or path).rsplit("/", 1)[-1]
+            stem = base.rpartition(".")[0] if "." in base else base
+            stems.setdefault(stem, []).append(path if member is None else f"{path}!{member}")
+    expected = {s: sorted(ids) for s, ids in stems.items() if len(ids) > 1}
+    got = {r["stem"]: list(r["source_ids"]) for r in ingest.stem_collisions_job(spark, odd).collect()}
+    assert got == expected
+
+
+def test_decode_csv_drops_against_python_csv(spark, odd):
+    import csv
+    tokens = set(ingest.NULL_TOKENS)
+    expected = {}
+    for path, member, content in _sources_with_bytes(odd):
+        if _ext(member or path) != "csv":
+            continue
+        sid = path if member is None else f"{path}!{member}"
+        try:
+            records = [r for r in csv.reader(io.StringIO(content.decode("iso-8859-1"), newline=""),
+                                             delimiter=";", strict=True) if r]
+        except csv.Error:
+            continue
+        header, body = records[0], records[1:]
+        for n, rec in enumerate(body, start=1):
+            row = dict(zip(header, rec))
+            expected[(sid, n)] = tuple(None if row.get(c) is None or row.get(c) in tokens else row.get(c)
+                                       for c in ingest.CSV_COLUMNS)
+    got = {(r["source_id"], r["row_number"]): tuple(r[c] for c in ingest.CSV_COLUMNS)
+           for r in ingest.decode_csv_drops_job(spark, odd).collect()}
+    assert got == expected
+
+
+def test_decode_parquet_members_against_pyarrow(spark, odd):
+    import pyarrow.parquet as pq
+    expected = []
+    for path, member, content in _sources_with_bytes(odd):
+        if member is None or _ext(member) != "parquet":
+            continue
+        table = pq.read_table(io.BytesIO(content)).to_pylist()
+        for row in table:
+            publico = row.get("PUBLICO")
+            expected.append((f"{path}!{member}", row.get("TITULO_BRASIL"), row.get("UF_SALA_COMPLEXO"),
+                             None if publico is None else float(publico), row.get("DT_INICIO_EXIBICAO")))
+    got = [(r["source_id"], r["TITULO_BRASIL"], r["UF_SALA_COMPLEXO"], r["PUBLICO"], r["DT_INICIO_EXIBICAO"])
+           for r in ingest.decode_parquet_members_job(spark, odd).collect()]
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
+    assert sorted(got, key=key) == sorted(expected, key=key)
