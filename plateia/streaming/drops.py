@@ -69,3 +69,12 @@ def stream_report(spark: SparkSession, out: str, manifest: DataFrame) -> DataFra
                    .groupBy("source_id")
                    .agg(F.max_by(F.struct("format", "status", "row_count", "error"), "_rank").alias("r")))
     return best.select("source_id", "r.format", "r.status", "r.row_count", "r.error")
+
+
+def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Files arriving below a landing folder, as a ``binaryFile`` stream."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(landing)

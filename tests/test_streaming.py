@@ -134,3 +134,31 @@ def test_drop_stream_loads_each_source_once(spark, sf001):
     assert got == batch
     written = sum(n for status, n in got.values() if status == "written")
     assert stream_master(spark, out).count() == written
+
+
+def test_landing_stream_ingests_new_files_once(spark):
+    from plateia.streaming.drops import landing_stream, run_drop_stream, stream_master
+    from tests import drop_fixtures as fx
+    work = work_path(spark, "test_landing_stream")
+    landing = _local(f"{work}/landing")
+    rows = fx.drop_rows()
+
+    def deliver(batch):
+        for path, _, _, content in batch:
+            target = os.path.join(landing, path.lstrip("/"))
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            with open(target, "wb") as fh:
+                fh.write(content)
+
+    empty = spark.createDataFrame([], fx.MANIFEST_SCHEMA)
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+    deliver(rows[:4])
+    first = run_drop_stream(spark, landing_stream(spark, landing, 2), empty, out, checkpoint)
+    deliver(rows[4:])
+    final = run_drop_stream(spark, landing_stream(spark, landing, 2), empty, out, checkpoint)
+    statuses = {r["source_id"].rsplit("/landing/", 1)[-1]: r["status"] for r in final.collect()}
+    assert statuses["b1/sessoes_a.csv"] == "written" and statuses["b1/ruim.csv"] == "failed"
+    assert statuses["b1/pacote_parcial.zip"] == "failed"
+    assert first.count() <= final.count()
+    written = sum(r["row_count"] for r in final.collect() if r["status"] == "written")
+    assert stream_master(spark, out).count() == written
