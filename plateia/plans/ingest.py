@@ -4,11 +4,12 @@ The flow is discover -> skip what the manifest says is written -> decode by
 format -> write each source's records to its own converted table -> log the
 outcome in the manifest -> rebuild the master from every converted table.
 
-* Archives are expanded once per run and the expansion is checkpointed to the
-  shared checkpoint folder, so decoded bytes are not recomputed per format and
-  a lost executor does not force another pass over the archives.
-* Converted tables are partitions (one folder per source) of one table written
-  with dynamic partition overwrite: a retried source replaces its own folder.
+* The archive listing (names only) is checkpointed and drives the inventory,
+  the skipped sources and the failed archives; member bytes are expanded once,
+  inside the decoding job, for the sources still to convert, and the decoded
+  records are checkpointed to the shared checkpoint folder.
+* Converted tables are partitions (one folder per source) under a folder per
+  run; the master takes, for each source, the run the manifest records.
 * Manifest rows are appended only after the converted write has committed, so
   a source logged as written always has its table.
 * Converted tables and the master live in separate folders, so no session is
@@ -54,10 +55,11 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "ingest_manifest"))
 
 
-def expanded_drops(files: DataFrame, with_content: bool = True) -> DataFrame:
-    """Archive members of the drops, checkpointed so every consumer reads them once."""
+def archive_listing(files: DataFrame) -> DataFrame:
+    """Member names of the drops' archives (no bytes), checkpointed: it is small and
+    every step of a run (inventory, skipped sources, failed archives) reads it."""
     ensure_checkpoint_dir(files.sparkSession)
-    return drops.expand_archives(files, with_content).checkpoint()
+    return drops.expand_archives(files, with_content=False).checkpoint()
 
 
 def source_inventory(files: DataFrame, expanded: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ def stem_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decoded_sources(spark: SparkSession, data_dir: str, formats, members_only: bool = False):
     files = drops.read_drop_files(spark, data_dir)
-    expanded = expanded_drops(files)
+    expanded = drops.expand_archives(files)
     sources = drops.ingestible(drops.all_sources(files, expanded)).where(F.col("format").isin(*formats))
     if members_only:
         sources = sources.where(F.col("member").isNotNull())
@@ -268,21 +270,26 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
     reaches the master exactly once.  Nothing is overwritten or deleted.
     """
     run = uuid.uuid4().hex[:16]
-    expanded = expanded_drops(files.where(~F.lit(loose_only)))
-    sources = drops.ingestible(drops.all_sources(files, expanded)).where(F.col("format").isin(*formats))
+    archives_in = files.where(~F.lit(loose_only))
+    listing = archive_listing(archives_in)
+    inventory = drops.ingestible(drops.all_sources(files.drop("content"), listing))
+    inventory = inventory.where(F.col("format").isin(*formats))
     if loose_only:
-        sources = sources.where(F.col("member").isNull())
+        inventory = inventory.where(F.col("member").isNull())
     done = written_sources(manifest)
-    skipped = (sources.join(done, "source_id", "left_semi")
-                      .select("source_id", "format", F.lit("skipped").alias("status"),
-                              F.lit(None).cast("bigint").alias("row_count"),
-                              F.lit(None).cast("string").alias("error")))
-    todo = sources.join(done, "source_id", "left_anti")
+    skipped = (inventory.join(done, "source_id", "left_semi")
+                        .select("source_id", "format", F.lit("skipped").alias("status"),
+                                F.lit(None).cast("bigint").alias("row_count"),
+                                F.lit(None).cast("string").alias("error")))
+    todo_ids = inventory.join(done, "source_id", "left_anti").select("source_id")
+    # Bytes are expanded once, inside the decoding job, and only for the sources to convert.
+    with_bytes = drops.ingestible(drops.all_sources(files, drops.expand_archives(archives_in)))
+    todo = with_bytes.join(todo_ids, "source_id", "left_semi")
     records, status = decode_all(todo, formats)
     report = outcome(status).checkpoint()
     ok = report.where(F.col("status") == "written").select("source_id")
     write_converted(records.join(ok, "source_id", "left_semi"), f"{out}/converted", run)
-    archives = drops.failed_archives(expanded).select(
+    archives = drops.failed_archives(listing).select(
         "source_id", "format", F.lit("failed").alias("status"), F.lit(None).cast("bigint").alias("row_count"),
         "error")
     if loose_only:

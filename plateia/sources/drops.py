@@ -142,8 +142,9 @@ def all_sources(files: DataFrame, expanded: DataFrame) -> DataFrame:
     Columns: ``source_id, path, member, name, stem, extension, content``;
     ``source_id`` is the path, or ``path!member`` for a member.
     """
+    content = F.col("content") if "content" in files.columns else F.lit(None).cast("binary")
     loose = files.select(F.col("path").alias("source_id"), "path",
-                         F.lit(None).cast("string").alias("member"), "content")
+                         F.lit(None).cast("string").alias("member"), content.alias("content"))
     members = (expanded.where(F.col("member").isNotNull() & F.col("error").isNull())
                        .select(F.concat_ws("!", "archive", "member").alias("source_id"),
                                F.col("archive").alias("path"), "member", "content"))
