@@ -88,20 +88,23 @@ def decode_xlsx(sources: DataFrame) -> DataFrame:
             F.col("error").isNull(), F.struct("member", utf8_text("content"))))).alias("parts"),
         F.max("error").alias("error"))
     parts = F.col("parts")
-    sheet_xml = F.element_at(parts, _first_sheet_part(parts))
-    rows = _xml(sheet_xml, _SHEET)["sheetData"]["row"]
-    shared = F.transform(_xml(parts["xl/sharedStrings.xml"], _SHARED)["si"],
-                         lambda si: F.coalesce(si["t"], _runs_text(si["r"])))
-    styles = _xml(parts["xl/styles.xml"], _STYLES)
+    # Parse each part once: the sheet list, shared strings and styles first,
+    # then the first sheet named by them.
+    parsed = barrier(per_book.select(
+        "source_id", "error", "parts", _first_sheet_part(parts).alias("sheet_part"),
+        _xml(parts["xl/sharedStrings.xml"], _SHARED)["si"].alias("si"),
+        _xml(parts["xl/styles.xml"], _STYLES).alias("st")))
+    rows = _xml(F.element_at(F.col("parts"), F.col("sheet_part")), _SHEET)["sheetData"]["row"]
+    shared = F.transform(F.col("si"), lambda si: F.coalesce(si["t"], _runs_text(si["r"])))
     custom = F.transform(
-        F.filter(styles["numFmts"]["numFmt"],
+        F.filter(F.col("st")["numFmts"]["numFmt"],
                  lambda f: F.regexp_replace(f["_formatCode"], r'"[^"]*"|\[[^\]]*\]', "").rlike("[dmyhsDMYHS]")),
         lambda f: f["_numFmtId"])
-    date_styles = F.transform(styles["cellXfs"]["xf"], lambda x: F.array_contains(
+    date_styles = F.transform(F.col("st")["cellXfs"]["xf"], lambda x: F.array_contains(
         F.concat(F.array(*[F.lit(i) for i in DATE_FORMAT_IDS]), F.coalesce(custom, F.array().cast("array<int>"))),
         x["_numFmtId"]))
-    book = barrier(per_book.select("source_id", "error", rows.alias("rows"), shared.alias("shared"),
-                                    date_styles.alias("date_styles")))
+    book = barrier(parsed.select("source_id", "error", rows.alias("rows"), shared.alias("shared"),
+                                 date_styles.alias("date_styles")))
 
     def typed(c):
         value, kind = _cell(c, F.col("shared"), F.col("date_styles"))
