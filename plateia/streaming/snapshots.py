@@ -9,6 +9,8 @@ version and readers take one committed attempt, so nothing is overwritten).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +29,15 @@ def upsert(batch: DataFrame, batch_id: int, root: str, empty: DataFrame,
 
 
 def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: rows of the batch replace the current rows with the same keys."""
+    """Merge rule: rows of the batch replace the current rows with the same keys.
+
+    Keys are compared NULL-safely: a NULL key (for example the sessions
+    without a title) is a group of its own and is replaced like any other.
+    """
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = current.join(batch.select(*keys), keys, "left_anti")
+        changed = batch.select(*[batch[k].alias(f"_k{i}") for i, k in enumerate(keys)])
+        same = reduce(and_, [current[k].eqNullSafe(changed[f"_k{i}"]) for i, k in enumerate(keys)])
+        kept = current.join(changed, same, "left_anti")
         return kept.unionByName(batch.select(*current.columns))
 
     return merge

@@ -162,3 +162,35 @@ def test_landing_stream_ingests_new_files_once(spark):
     assert first.count() <= final.count()
     written = sum(r["row_count"] for r in final.collect() if r["status"] == "written")
     assert stream_master(spark, out).count() == written
+
+
+def test_title_totals_resume_and_equal_batch(spark, sf001):
+    raw = spark.read.parquet(table_path(sf001, "exhibitions"))
+    work = work_path(spark, "test_stream_titles")
+    staged = f"{work}/staged"
+    _split_by_report_time(raw, staged, 3)
+    landing = f"{work}/landing"
+    os.makedirs(_local(landing))
+    parts = sorted(p for p in os.listdir(_local(staged)) if p.startswith("part_"))
+
+    def deliver(names):
+        for name in names:
+            folder = _local(f"{staged}/{name}")
+            for f in os.listdir(folder):
+                if f.endswith(".parquet"):
+                    os.link(f"{folder}/{f}", f"{_local(landing)}/{name}-{f}")
+
+    table, checkpoint = f"{work}/table", f"{work}/checkpoint"
+    for wave in (parts[:1], parts[1:]):
+        deliver(wave)
+        stream = reports.report_stream(spark, landing, files_per_batch=1)
+        reports.run_upserting(reports.title_totals(stream), ["title"], reports.TITLE_TOTALS_SCHEMA, table, checkpoint)
+    got = reports.latest_totals(spark, table, reports.TITLE_TOTALS_SCHEMA)
+    expected = (raw.groupBy(F.col("TITULO_BRASIL").alias("title"))
+                   .agg(F.sum(F.rint("PUBLICO").cast("bigint")).alias("audience"),
+                        F.count(F.lit(1)).alias("sessions"),
+                        F.max("DT_REGISTRO").alias("last_report")))
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    assert sorted(got.collect(), key=key) == sorted(expected.collect(), key=key)
