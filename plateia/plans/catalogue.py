@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateia.operators import enrich
-from plateia.session import table_path, work_path
+from plateia.session import work_path
 from plateia.sources.exhibitions import read_raw
+from plateia.sources.tables import read_table
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_table(spark, data_dir, name)
 
 
 MATCH_TITLES_SQL = """

@@ -16,8 +16,9 @@ from plateia.plans.common import (
     CANONICAL_CTE, DEFAULT_STATES, DEFAULT_TODAY, PERIOD_CTE, PERIOD_END, PERIOD_START,
     all_titles, canonical_rows, period_rows, rows_of_title,
 )
-from plateia.session import table_path, work_path
+from plateia.session import work_path
 from plateia.sources.exhibitions import EXHIBITOR, canonical, read_canonical_table, read_raw, write_canonical
+from plateia.sources.tables import read_table
 
 
 def _period_rows(spark, data_dir, start, end, extra=None) -> DataFrame:
@@ -356,10 +357,10 @@ FROM s JOIN state_shapes g ON s.state = g.sigla CROSS JOIN r"""
 
 def state_choropleth_job(spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Each mapped state's audience with its shape and the map's colour range."""
-    shapes = spark.read.parquet(table_path(data_dir, "state_shapes"))
+    shapes = read_table(spark, data_dir, "state_shapes")
     return geo.state_choropleth(audience_by_state_job(spark, data_dir, start, end), shapes)
 
 
 def scan_state_shapes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per map feature with its geometry type, polygons, rings and points."""
-    return geo.scan_state_shapes(spark.read.parquet(table_path(data_dir, "state_shapes")))
+    return geo.scan_state_shapes(read_table(spark, data_dir, "state_shapes"))

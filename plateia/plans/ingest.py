@@ -25,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateia import versions
-from plateia.session import ensure_checkpoint_dir, path_exists, table_path, work_path
+from plateia.session import ensure_checkpoint_dir, path_exists, work_path
 from plateia.sources import drops
 from plateia.sources.text_records import decode_csv, decode_json, decode_parquet
 from plateia.sources.workbooks import decode_xlsx
+from plateia.sources.tables import read_table
 
 # Text that reads as a missing value in CSV sources (the empty field included).
 NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -52,7 +53,7 @@ _DECODERS = {"csv": decode_csv, "json": decode_json, "parquet": decode_parquet,
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "ingest_manifest"))
+    return read_table(spark, data_dir, "ingest_manifest")
 
 
 def archive_listing(files: DataFrame) -> DataFrame:

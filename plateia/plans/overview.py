@@ -21,7 +21,7 @@ from plateia.operators.filters import FilterContext
 from plateia.operators.rankings import top_k, top_k_per_group
 from plateia.operators.series import moving_average, moving_average_extrema
 from plateia.plans.common import FULL_END, FULL_START, PERIOD_END, PERIOD_START, period_rows
-from plateia.session import table_path
+from plateia.sources.tables import read_table
 
 PANEL_SCHEMA = ["panel", "rank", "key", "value", "extra", "label"]
 
@@ -102,7 +102,7 @@ def overview_panels_job(spark: SparkSession, data_dir: str, start=PERIOD_START,
     """All numbers of the overview page for one filter context, in one job."""
     ctx = FilterContext(start, end, title, tuple(states or ()), tuple(cities or ()))
     filtered = ctx.apply(period_rows(spark, data_dir, start, end))
-    shapes = spark.read.parquet(table_path(data_dir, "state_shapes"))
+    shapes = read_table(spark, data_dir, "state_shapes")
     return overview_panels(shared_cells(filtered), shapes)
 
 

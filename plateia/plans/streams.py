@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plateia.plans.ingest import read_manifest
-from plateia.session import table_path, work_path
+from plateia.session import work_path
 from plateia.streaming import payloads, reports
 from plateia.streaming.drops import run_drop_stream
+from plateia.sources.tables import read_table
 
 
 # The stream's final totals equal these batch aggregations over the whole table.
@@ -56,7 +57,7 @@ def stream_payload_cache_upsert_job(spark: SparkSession, data_dir: str, work: st
                                     glob: str = "payload_fetches.parquet") -> DataFrame:
     """The payload cache kept at the latest valid payload per film as fetches stream in."""
     work = _work(spark, "stream_payload_cache", work)
-    cache = spark.read.parquet(table_path(data_dir, "payload_cache"))
+    cache = read_table(spark, data_dir, "payload_cache")
     return payloads.run_cache_upsert(spark, cache, data_dir, f"{work}/table", f"{work}/checkpoint", glob)
 
 
@@ -64,6 +65,6 @@ def ingest_drops_stream_job(spark: SparkSession, data_dir: str, work: str | None
                             glob: str = "drop_files.parquet") -> DataFrame:
     """Continuous ingestion of delivered files, restartable without loading a source twice."""
     work = _work(spark, "ingest_stream", work)
-    schema = spark.read.parquet(table_path(data_dir, "drop_files")).schema
+    schema = read_table(spark, data_dir, "drop_files").schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(data_dir)
     return run_drop_stream(spark, stream, read_manifest(spark, data_dir), work, f"{work}/checkpoint")

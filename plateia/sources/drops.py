@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.session import ship_with_tasks, table_path
+from plateia.session import ship_with_tasks
+from plateia.sources.tables import read_table
 
 ship_with_tasks(__name__)
 
@@ -38,7 +39,7 @@ _BATCH_BYTES = 32 * 1024 * 1024
 
 def read_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored listing of delivered files (same columns as ``binaryFile``)."""
-    return spark.read.parquet(table_path(data_dir, "drop_files"))
+    return read_table(spark, data_dir, "drop_files")
 
 
 def scan_landing(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
