@@ -70,3 +70,13 @@ def test_stored_canonical_table_prunes_months(spark, sf001):
         spark.conf.unset(CANONICAL_TABLE_CONF)
     assert got == expected
     assert "PartitionFilters: [isnotnull(month" in plan and "2023-01" in plan
+
+
+@pytest.mark.parametrize("job", [
+    dashboard.state_choropleth_job, dashboard.title_top_states_job, dashboard.moving_average_panel_job,
+    analytics.year_over_year_monthly_job, analytics.title_opening_week_job, analytics.exhibitor_state_share_job,
+    overview.overview_panels_job, overview.title_drilldown_job,
+])
+def test_no_cross_joins(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
