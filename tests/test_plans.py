@@ -9,7 +9,7 @@ import io
 
 import pytest
 
-from plateia.plans import analytics, dashboard, overview, quality
+from plateia.plans import analytics, catalogue, dashboard, estimates, overview, quality
 
 
 def _plan(df) -> str:
@@ -75,7 +75,8 @@ def test_stored_canonical_table_prunes_months(spark, sf001):
 @pytest.mark.parametrize("job", [
     dashboard.state_choropleth_job, dashboard.title_top_states_job, dashboard.moving_average_panel_job,
     analytics.year_over_year_monthly_job, analytics.title_opening_week_job, analytics.exhibitor_state_share_job,
-    overview.overview_panels_job, overview.title_drilldown_job,
+    overview.overview_panels_job, overview.title_drilldown_job, estimates.approx_top_titles_job,
+    estimates.daily_audience_forecast_job, catalogue.film_cards_job, catalogue.payload_cache_merge_job,
 ])
 def test_no_cross_joins(spark, sf001, job):
     plan = _plan(job(spark, sf001))
