@@ -250,3 +250,15 @@ def test_decode_parquet_members_against_pyarrow(spark, odd):
         return tuple("" if v is None else str(v) for v in t)
 
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_declared_schemas_match_stored_tables(spark, odd):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from plateia.sources.exhibitions import RAW_SCHEMA
+    from plateia.sources.tables import SCHEMAS
+    declared = dict(SCHEMAS, exhibitions=RAW_SCHEMA)
+    for name, ddl in declared.items():
+        stored = spark.read.parquet(table_path(odd, name)).schema
+        assert [(f.name, f.dataType) for f in stored] == [
+            (f.name, f.dataType) for f in _parse_datatype_string(ddl)], name
