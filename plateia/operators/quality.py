@@ -1,7 +1,7 @@
 """Data-quality reports on the raw session master, and its validation split.
 
 Copies of a session are legal (two identical sessions both count); these
-reports only measure the feed's defects so a team can judge it.
+reports only measure the feed's defects so a team can assess it.
 """
 
 from __future__ import annotations
