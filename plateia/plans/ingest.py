@@ -287,7 +287,7 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
     with_bytes = drops.ingestible(drops.all_sources(files, drops.expand_archives(archives_in)))
     todo = with_bytes.join(todo_ids, "source_id", "left_semi")
     records, status = decode_all(todo, formats)
-    report = outcome(status).checkpoint()
+    report = outcome(status)
     ok = report.where(F.col("status") == "written").select("source_id")
     write_converted(records.join(ok, "source_id", "left_semi"), f"{out}/converted", run)
     archives = drops.failed_archives(listing).select(
