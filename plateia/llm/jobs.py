@@ -6,10 +6,12 @@ parameters to a whole table, and returns the full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.llm import exact_dedup, line_dedup, warc
+from plateia.llm import exact_dedup, language_id, line_dedup, pieces, quality, warc
 from plateia.llm.text import deal
 from plateia.session import table_path, work_path
 
@@ -38,3 +40,29 @@ def drop_shared_lines(spark: SparkSession, data_dir: str, batches: int = 4) -> D
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are equal but for white space, and name the one that stays."""
     return exact_dedup.exact_copies(read_documents(spark, data_dir))
+
+
+def encode_texts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every text with a SentencePiece model, and decode it again from the ids.
+
+    ``model`` is a model file; by default, that of the folder TOKENIZER_DIR names.
+    """
+    vocabulary = pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    decoded = pieces.decode(pieces.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document; a fifth of the documents is held out from learning."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    languages, weights = language_id.fit(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), languages, weights)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count words, symbols and repetitions, and reject junk and outliers."""
+    judged = quality.judge(read_documents(spark, data_dir))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "distance")
