@@ -34,9 +34,9 @@ ship_with_tasks(binary_fuse.__name__)
 
 
 def digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, size, chars``: digest and length of the normalised text, code points of the original."""
+    """``doc_id, body, digest, size, chars``: hash of the text, digest and length once normalised, and its code points."""
     bare = without_spaces(F.coalesce("text", F.lit("")))
-    return docs.select("doc_id", F.unhex(F.sha2(bare, 256)).alias("digest"), F.octet_length(bare).alias("size"),
+    return docs.select("doc_id", F.xxhash64("text").alias("body"), F.unhex(F.sha2(bare, 256)).alias("digest"), F.octet_length(bare).alias("size"),
                        F.char_length(F.coalesce("text", F.lit(""))).alias("chars"))
 
 
@@ -93,7 +93,7 @@ def add_batch(snapshot: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
-    """The group of every document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
+    """The group of every document: ``doc_id, keep_id, group_size, kept, text_sha256, body``."""
     ensure_checkpoint_dir(docs.sparkSession)
     rows = digests(docs).checkpoint()
     first, *later = deal(rows, "doc_id", batches)
@@ -103,4 +103,4 @@ def exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     keep_id = -F.col("best.minus_id")
     return (rows.join(snapshot, ["digest", "size"])
                 .select("doc_id", keep_id.alias("keep_id"), F.col("members").alias("group_size"),
-                        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")))
+                        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), "body"))

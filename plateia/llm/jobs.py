@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.llm import exact_dedup, language_id, line_dedup, pieces, quality, warc
+from plateia.llm import (exact_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pieces, quality, secret_scan,
+                         warc)
 from plateia.llm.text import deal
 from plateia.session import table_path, work_path
 
+MODEL_FILE = "piece_bpe_32k.model"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -39,7 +42,7 @@ def drop_shared_lines(spark: SparkSession, data_dir: str, batches: int = 4) -> D
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are equal but for white space, and name the one that stays."""
-    return exact_dedup.exact_copies(read_documents(spark, data_dir))
+    return exact_dedup.exact_copies(read_documents(spark, data_dir)).drop("body")
 
 
 def encode_texts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
@@ -47,7 +50,7 @@ def encode_texts(spark: SparkSession, data_dir: str, model: str | None = None) -
 
     ``model`` is a model file; by default, that of the folder TOKENIZER_DIR names.
     """
-    vocabulary = pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     decoded = pieces.decode(pieces.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
 
@@ -66,3 +69,40 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge(read_documents(spark, data_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their five-word shingles, and name the one that stays."""
+    return near_dedup.near_copies(read_documents(spark, data_dir)).drop("body")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in every text: counts per pattern, and all spans as ``kind:start:end``."""
+    docs = read_documents(spark, data_dir)
+    found = secret_scan.find_secrets(docs, secret_scan.train(docs))
+    count = lambda kind: F.size(F.filter("found", lambda x: x.kind == kind)).cast("bigint")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+                        F.sha2(listed(F.filter("found", lambda x: x.kind != secret_scan.LEARNED)), 256).alias("base_sha256"),
+                        listed("found").alias("spans"))
+
+
+def domain() -> Column:
+    """Sources with one digit in their name are crawled, the others are collections."""
+    return F.when(F.col("source").rlike("^src[0-9]$"), "crawl").otherwise("collection")
+
+
+#: Target weights; sources share their language's budget evenly.
+TARGET = {"domain": {"crawl": 0.5, "collection": 0.5}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}}
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select documents by the target weights, for half as many tokens as there are, in up to two epochs."""
+    mixed = mixing.mix(read_documents(spark, data_dir), domain(), TARGET, budget_share=0.5, epochs=2)
+    return mixed.select("doc_id", domain().alias("domain"), "lang", "source", "epoch")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find license notices in every text."""
+    found = licenses.find_licenses(read_documents(spark, data_dir))
+    return found.select("doc_id", F.size("notices").alias("n_notices"), "notices")
