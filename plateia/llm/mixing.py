@@ -57,9 +57,11 @@ def split_budget(nodes: DataFrame, parents: list[str]) -> DataFrame:
 
 def leaf_budgets(supply: DataFrame, budget_share: float, epochs: int, weights: dict[str, dict[str, float]]) -> DataFrame:
     """Each leaf's ``budget`` from its ``tokens``; the whole budget is a share of all tokens."""
-    for level in LEVELS:  # text below a weight of 0 is no room for its ancestors either
-        supply = supply.withColumn("tokens", F.when(weight_of(level, weights) > 0, F.col("tokens")).otherwise(0))
-    budgets = supply.agg((F.sum("tokens") * float(min(budget_share, epochs))).alias("budget"))
+    weighted = F.lit(True)
+    for level in LEVELS:
+        weighted = weighted & (weight_of(level, weights) > 0)
+    supply = supply.withColumns({"all_tokens": F.col("tokens"), "tokens": F.when(weighted, F.col("tokens")).otherwise(0)})
+    budgets = supply.agg(F.least(F.sum("all_tokens") * float(budget_share), F.sum("tokens") * float(epochs)).alias("budget"))
     for depth, level in enumerate(LEVELS):
         parents, here = list(LEVELS[:depth]), list(LEVELS[:depth + 1])
         nodes = supply.groupBy(*here).agg((F.sum("tokens") * epochs).alias("room")).withColumn("weight", weight_of(level, weights))

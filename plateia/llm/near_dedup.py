@@ -2,17 +2,19 @@
 
 Documents are near-duplicates when their sets of five-word shingles have a
 Jaccard similarity of 0.8 or more; groups are the connected components of these
-links.  Signatures of 180 values are cut into 30 bands of 6, and documents that
-share a band are compared on their full shingle sets.  A pair at exactly 0.8
-shares no band once in ten thousand times, a closer one far less often.
+links.  Signatures of 280 values are cut into 40 bands of 7, and documents that
+share a band are candidates, to be compared on their full shingle sets.  A pair at
+exactly 0.8 shares no band once in ten thousand times, a closer one far less often.
 
 Groups may be huge, so the pairs inside a band are never written out:
 
 1. Documents with equal signatures are one node (at a similarity of 0.8, that
    happens by chance once in 10^17 pairs).
-2. Each node is compared with one centre, and the links give first components.
+2. Each node is compared with a few centres, and the links give first components.
 3. In the bands that still hold several components, every node outside the
-   band's largest component is compared with the nodes of the other components.
+   band's largest component meets the nodes of the other components.  Where the
+   signatures agree in fewer than 200 values, the pair is ruled out, which is wrong
+   once in ten thousand times at exactly 0.8; the others are compared in full.
    After that, each two nodes of a band are compared or already linked, so the
    result is that of comparing them all.
 
@@ -23,9 +25,11 @@ are members of one group.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateia.llm import dart_minhash
@@ -33,7 +37,13 @@ from plateia.llm.components import component_of
 from plateia.session import ensure_checkpoint_dir, ship_with_tasks
 
 WORDS = 5
-BANDS, BAND_SIZE = 30, 6
+BANDS, BAND_SIZE = 40, 7
+VALUES = BANDS * BAND_SIZE
+#: Signatures are also kept as eight bits of each value, a bit per plane, in 64-bit words padded with equal bits.
+PLANES, PLANE_WORDS = 8, -(-VALUES // 64)
+#: Two sets with a similarity of 0.8 agree in about 224 of the 280 eight-bit values, with a deviation of 6.7.
+LEAST_AGREEMENT = 200
+CENTRES = 8
 #: Bytes of text hashed at once, which bounds a task's memory; one longer text is hashed alone.
 CHUNK = 2_000_000
 
@@ -52,11 +62,11 @@ def text_chunks(batches, keep: list[str]):
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id, body, node, bands``; equal signatures give equal nodes, no words a null node."""
+    """``doc_id, body, node, bands, planes``; equal signatures give equal nodes, no words a null node."""
     def run(batches):
         for kept, texts in text_chunks(batches, ["doc_id", "body"]):
             hashes, text = dart_minhash.shingles(texts, WORDS)
-            found = dart_minhash.signatures(hashes, text, len(texts), BANDS * BAND_SIZE)
+            found = dart_minhash.signatures(hashes, text, len(texts), VALUES)
             bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for place in range(BAND_SIZE):
                 bands = dart_minhash.mixed(bands ^ found[:, place::BAND_SIZE])
@@ -64,11 +74,19 @@ def sketch(docs: DataFrame) -> DataFrame:
             for band in bands.T:
                 node = dart_minhash.mixed(node ^ band)
             empty = np.bincount(text, minlength=len(texts)) == 0
-            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.astype(np.int64).ravel())
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(node.astype(np.int64), mask=empty), lists],
-                                             ["doc_id", "body", "node", "bands"])
+            values = dart_minhash.mixed(found)
+            planes = [np.packbits(np.pad(((values >> np.uint64(n)) & np.uint64(1)).astype(np.uint8),
+                                         ((0, 0), (0, 64 * PLANE_WORDS - VALUES))), axis=1).view(np.uint64) for n in range(PLANES)]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(node.astype(np.int64), mask=empty), lists(bands), lists(np.concatenate(planes, axis=1))],
+                ["doc_id", "body", "node", "bands", "planes"])
+
+    return keyed(docs).mapInArrow(run, "doc_id bigint, body bigint, node bigint, bands array<bigint>, planes array<bigint>")
+
 
-    return keyed(docs).mapInArrow(run, "doc_id bigint, body bigint, node bigint, bands array<bigint>")
+def lists(rows: np.ndarray) -> pa.Array:
+    """A list of numbers for each row."""
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.astype(np.int64).ravel())
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -82,8 +100,8 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
             hashes, text = dart_minhash.shingles(texts, WORDS)
             both = np.unique((text.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
             ends = np.searchsorted(both >> np.uint64(32), np.arange(len(texts) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, both.astype(np.uint32).view(np.int32))
-            yield pa.RecordBatch.from_arrays([*kept, lists], ["node", "shingles"])
+            sets = pa.ListArray.from_arrays(ends, both.astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([*kept, sets], ["node", "shingles"])
 
     return texts.mapInArrow(run, "node bigint, shingles array<int>")
 
@@ -98,25 +116,41 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def centre_pairs(members: DataFrame) -> DataFrame:
-    """For each node, the centre it shares most bands with; a band's centre is its smallest node."""
-    centres = members.groupBy("band").agg(F.min("node").alias("centre"))
-    shared = (members.join(centres, "band").where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("n")))
-    return (shared.groupBy("node").agg(F.max(F.struct("n", -F.col("centre"), "centre")).alias("most"))
-                  .select(F.col("node").alias("a"), F.col("most.centre").alias("b")))
-
-
-def remaining_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs of a band that lie in different components, each once."""
+    """Each node with the centre it shares most bands with, for several choices of the centre of a band."""
+    found = []
+    for turn in range(CENTRES):
+        order = F.struct(F.xxhash64(F.lit(turn), "node"), "node")
+        centres = members.groupBy("band").agg(F.min(order).getField("node").alias("centre"))
+        shared = members.join(centres, "band").where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("n"))
+        found.append(shared.groupBy("node").agg(F.max(F.struct("n", "centre")).getField("centre").alias("centre")))
+    pairs = reduce(DataFrame.union, found)
+    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
+def agreement(first: str, second: str) -> Column:
+    """In how many values two signatures agree, going by their planes."""
+    differing = F.lit(0)
+    for word in range(PLANE_WORDS):
+        bits = [F.get(first, F.lit(n)).bitwiseXOR(F.get(second, F.lit(n))) for n in range(word, PLANES * PLANE_WORDS, PLANE_WORDS)]
+        differing = differing + F.bit_count(reduce(Column.bitwiseOR, bits))
+    return VALUES - differing
+
+
+def remaining_pairs(members: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs of a band that lie in different components and may be similar, each once."""
     placed = (members.join(components, "node", "left")
                      .select("band", "node", F.coalesce("root", "node").alias("root")))
     sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     mixed = (sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
                   .where("roots > 1").select("band", F.col("most.root").alias("largest")))
-    placed = placed.join(mixed, "band")
-    outside = placed.where("root != largest").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    pairs = outside.join(placed, "band").where((F.col("root") != F.col("root_a"))
-                                               & ((F.col("root") == F.col("largest")) | (F.col("a") < F.col("node"))))
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    placed = placed.join(mixed, "band").join(nodes.select("node", "bands", "planes"), "node").checkpoint()
+    outside = placed.where("root != largest").select(
+        "band", *(F.col(name).alias(f"{name}_a") for name in ("node", "root", "bands", "planes")))
+    apart = (F.col("root") != F.col("root_a")) & ((F.col("root") == F.col("largest")) | (F.col("node_a") < F.col("node")))
+    # Nodes that share several bands meet in each of them; the pair is made in the first.
+    first = F.get(F.array_intersect("bands", "bands_a"), F.lit(0)) == F.col("band")
+    pairs = outside.join(placed, "band").where(apart & (agreement("planes", "planes_a") >= LEAST_AGREEMENT) & first)
+    return pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -128,17 +162,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     sketched = sketch(docs).checkpoint()
     nodes = sketched.where(F.col("node").isNotNull())
-    distinct = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "body")).alias("first"), F.first("bands").alias("bands"))
+    distinct = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "body")).alias("first"), F.first("bands").alias("bands"),
+                                         F.first("planes").alias("planes"))
     banded = distinct.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band").checkpoint()
-    compared = members.select("node").distinct().join(distinct, "node").select("node", "first.*")
-    sets = shingle_sets(keyed(docs).join(compared, ["doc_id", "body"]).select("node", "text")).dropDuplicates(["node"]).checkpoint()
+    compared = members.select("node").distinct().join(distinct, "node").select("node", "first.*", "bands", "planes").checkpoint()
+    wanted = compared.select("node", F.col("doc_id").alias("first_id"), F.col("body").alias("first_body"))
+    texts = keyed(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("body") == F.col("first_body")))
+    sets = shingle_sets(texts.select("node", "text")).dropDuplicates(["node"]).checkpoint()
     links = similar(centre_pairs(members), sets).checkpoint()
-    rest = similar(remaining_pairs(members, component_of(links)), sets)
+    rest = similar(remaining_pairs(members, compared, component_of(links)), sets).checkpoint()
     roots = component_of(links.union(rest))
 
-    placed = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("bands", "node")
+    placed = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("bands", "planes", "node")
     alone = placed.where("root IS NULL").select("doc_id", "body", F.col("doc_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"),
                                                 F.lit(True).alias("kept"))
     placed = placed.where("root IS NOT NULL")
