@@ -38,7 +38,7 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Encoded words kept between the batches of a task.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 
 ship_with_tasks(__name__)
 
@@ -201,6 +201,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in batches:
             if len(cache) > KEPT_WORDS:
                 cache.clear()
+                pieces._apart.clear()
             found = pieces.encode([text or "" for text in batch["text"].to_pylist()], cache)
             ends = np.fromiter(accumulate(map(len, found), initial=0), np.int32, len(found) + 1)
             lists = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
