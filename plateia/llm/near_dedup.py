@@ -62,7 +62,10 @@ def text_chunks(batches, keep: list[str]):
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id, body, node, bands, planes``; equal signatures give equal nodes, no words a null node."""
+    """``doc_id, body, node, size, bands, planes``; equal signatures give equal nodes, no words a null node.
+
+    ``size`` is the number of distinct shingles.
+    """
     def run(batches):
         for kept, texts in text_chunks(batches, ["doc_id", "body"]):
             hashes, text = dart_minhash.shingles(texts, WORDS)
@@ -73,15 +76,20 @@ def sketch(docs: DataFrame) -> DataFrame:
             node = np.zeros(len(texts), np.uint64)
             for band in bands.T:
                 node = dart_minhash.mixed(node ^ band)
-            empty = np.bincount(text, minlength=len(texts)) == 0
+            size = np.bincount((distinct(hashes, text) >> np.uint64(32)).astype(np.int64), minlength=len(texts))
             values = dart_minhash.mixed(found)
             planes = [np.packbits(np.pad(((values >> np.uint64(n)) & np.uint64(1)).astype(np.uint8),
                                          ((0, 0), (0, 64 * PLANE_WORDS - VALUES))), axis=1).view(np.uint64) for n in range(PLANES)]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(node.astype(np.int64), mask=empty), lists(bands), lists(np.concatenate(planes, axis=1))],
-                ["doc_id", "body", "node", "bands", "planes"])
+                [*kept, pa.array(node.astype(np.int64), mask=size == 0), pa.array(size), lists(bands), lists(np.concatenate(planes, axis=1))],
+                ["doc_id", "body", "node", "size", "bands", "planes"])
+
+    return keyed(docs).mapInArrow(run, "doc_id bigint, body bigint, node bigint, size bigint, bands array<bigint>, planes array<bigint>")
+
 
-    return keyed(docs).mapInArrow(run, "doc_id bigint, body bigint, node bigint, bands array<bigint>, planes array<bigint>")
+def distinct(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The distinct shingles of each text in order: its number in the upper half, 32 bits of the hash in the lower."""
+    return np.unique((text.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
 
 
 def lists(rows: np.ndarray) -> pa.Array:
@@ -98,7 +106,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     def run(batches):
         for kept, texts in text_chunks(batches, ["node"]):
             hashes, text = dart_minhash.shingles(texts, WORDS)
-            both = np.unique((text.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+            both = distinct(hashes, text)
             ends = np.searchsorted(both >> np.uint64(32), np.arange(len(texts) + 1)).astype(np.int32)
             sets = pa.ListArray.from_arrays(ends, both.astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays([*kept, sets], ["node", "shingles"])
@@ -117,13 +125,11 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def centre_pairs(members: DataFrame) -> DataFrame:
     """Each node with the centre it shares most bands with, for several choices of the centre of a band."""
-    found = []
-    for turn in range(CENTRES):
-        order = F.struct(F.xxhash64(F.lit(turn), "node"), "node")
-        centres = members.groupBy("band").agg(F.min(order).getField("node").alias("centre"))
-        shared = members.join(centres, "band").where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("n"))
-        found.append(shared.groupBy("node").agg(F.max(F.struct("n", "centre")).getField("centre").alias("centre")))
-    pairs = reduce(DataFrame.union, found)
+    chosen = [F.min_by("node", F.xxhash64(F.lit(turn), "node")) for turn in range(CENTRES)]
+    centres = members.groupBy("band").agg(F.array(*chosen).alias("centres"))
+    met = members.join(centres, "band").select("node", F.posexplode("centres").alias("turn", "centre")).where("node != centre")
+    shared = met.repartition("node").groupBy("node", "turn", "centre").agg(F.count("*").alias("n"))
+    pairs = shared.groupBy("node", "turn").agg(F.max(F.struct("n", "centre")).getField("centre").alias("centre"))
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
@@ -136,21 +142,24 @@ def agreement(first: str, second: str) -> Column:
     return VALUES - differing
 
 
-def remaining_pairs(members: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs of a band that lie in different components and may be similar, each once."""
+def remaining_pairs(members: DataFrame, nodes: DataFrame, components: DataFrame, compared: DataFrame) -> DataFrame:
+    """The pairs of a band that lie in different components and may be similar, each once, without those in ``compared``."""
     placed = (members.join(components, "node", "left")
                      .select("band", "node", F.coalesce("root", "node").alias("root")))
     sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     mixed = (sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
                   .where("roots > 1").select("band", F.col("most.root").alias("largest")))
-    placed = placed.join(mixed, "band").join(nodes.select("node", "bands", "planes"), "node").checkpoint()
+    placed = placed.join(mixed, "band").join(nodes.select("node", "size", "bands", "planes"), "node")
     outside = placed.where("root != largest").select(
-        "band", *(F.col(name).alias(f"{name}_a") for name in ("node", "root", "bands", "planes")))
+        "band", *(F.col(name).alias(f"{name}_a") for name in ("node", "root", "size", "bands", "planes")))
     apart = (F.col("root") != F.col("root_a")) & ((F.col("root") == F.col("largest")) | (F.col("node_a") < F.col("node")))
+    # Sets of a similarity of 0.8 differ by a fifth in size at most.
+    sized = 5 * F.least("size", "size_a") >= 4 * F.greatest("size", "size_a")
     # Nodes that share several bands meet in each of them; the pair is made in the first.
     first = F.get(F.array_intersect("bands", "bands_a"), F.lit(0)) == F.col("band")
-    pairs = outside.join(placed, "band").where(apart & (agreement("planes", "planes_a") >= LEAST_AGREEMENT) & first)
-    return pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
+    pairs = outside.join(placed, "band").where(apart & sized & (agreement("planes", "planes_a") >= LEAST_AGREEMENT) & first)
+    pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
+    return pairs.join(compared, ["a", "b"], "left_anti")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -163,19 +172,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sketched = sketch(docs).checkpoint()
     nodes = sketched.where(F.col("node").isNotNull())
     distinct = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "body")).alias("first"), F.first("bands").alias("bands"),
-                                         F.first("planes").alias("planes"))
+                                         F.first("planes").alias("planes"), F.first("size").alias("size"))
     banded = distinct.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band").checkpoint()
-    compared = members.select("node").distinct().join(distinct, "node").select("node", "first.*", "bands", "planes").checkpoint()
+    compared = members.select("node").distinct().join(distinct, "node").select("node", "first.*", "size", "bands", "planes").checkpoint()
     wanted = compared.select("node", F.col("doc_id").alias("first_id"), F.col("body").alias("first_body"))
     texts = keyed(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("body") == F.col("first_body")))
     sets = shingle_sets(texts.select("node", "text")).dropDuplicates(["node"]).checkpoint()
-    links = similar(centre_pairs(members), sets).checkpoint()
-    rest = similar(remaining_pairs(members, compared, component_of(links)), sets).checkpoint()
-    roots = component_of(links.union(rest))
+    tried = centre_pairs(members).checkpoint()
+    components = component_of(similar(tried, sets).checkpoint())
+    rest = similar(remaining_pairs(members, compared, components, tried), sets).checkpoint()
+    roots = component_of(components.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
-    placed = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("bands", "planes", "node")
+    placed = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("size", "bands", "planes", "node")
     alone = placed.where("root IS NULL").select("doc_id", "body", F.col("doc_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"),
                                                 F.lit(True).alias("kept"))
     placed = placed.where("root IS NOT NULL")
