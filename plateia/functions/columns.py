@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Session start text: a date, optionally followed by a space and a real clock time.
-DAY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
+DAY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -90,8 +90,10 @@ def iso_weekday(day: Column | str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as JSON and its top-level value is an object."""
-    t = _col(text)
-    return F.coalesce(F.try_parse_json(t).isNotNull() & F.ltrim(t).startswith("{"), F.lit(False))
+    # In brackets, text after the object is a parse error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    return F.coalesce((F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1)
+                      & F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
 
 
 def utf8_text(data: Column | str) -> Column:

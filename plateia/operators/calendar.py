@@ -74,10 +74,11 @@ def late_reports(df: DataFrame, lateness_days: int = 30) -> DataFrame:
     """
     delay = F.timestamp_diff("SECOND", F.col("day").cast("timestamp_ntz"),
                              F.col("reported").cast("timestamp_ntz"))
+    latest = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(lateness_days))
     rows = _dated(df).withColumn("_delay", delay)
     agg = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.count(F.when(F.col("_delay") > F.lit(lateness_days * 86400), True)).alias("late"),
+        F.count(F.when(F.col("reported").cast("timestamp_ntz") > latest, True)).alias("late"),
         F.max("_delay").alias("_max_delay"),
     )
     return agg.select("month", "sessions", "late",

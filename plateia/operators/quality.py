@@ -17,7 +17,7 @@ START, TITLE, STATE, CITY, AUDIENCE, REPORTED = (
 
 # White space at either end of a text (Unicode white space, not only ASCII).
 PADDED_PATTERN = r"(?U)^\s|\s$"
-DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _count_if(cond: Column, weight: Column) -> Column:

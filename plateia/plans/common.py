@@ -43,7 +43,7 @@ def canonical_rows(spark: SparkSession, data_dir: str, extra: list[str] | None =
 
 
 def period_rows(spark: SparkSession, data_dir: str, start, end, extra: list[str] | None = None) -> DataFrame:
-    """Canonical rows with day in the inclusive period; the period also prunes the scan."""
+    """Canonical rows with day in the inclusive period."""
     lo, hi = as_date(start), as_date(end if end is not None else start)
     return filter_period(read_canonical(spark, data_dir, extra, period=(lo, hi)), lo, hi)
 

@@ -139,9 +139,9 @@ def master_rows(records: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def column_names(records: DataFrame) -> list[str]:
-    """Distinct column names across records (schema metadata, one row per name)."""
+    """The master's own columns, then all other names across records (one row per name)."""
     names = [r[0] for r in records.select(F.explode(F.map_keys("fields"))).distinct().collect()]
-    front = [c for c in MASTER_COLUMNS if c in names]
+    front = list(MASTER_COLUMNS)
     return front + sorted(n for n in names if n not in front)
 
 

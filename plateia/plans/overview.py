@@ -1,17 +1,15 @@
 """Whole-page jobs: the overview page for one filter context, and the
 drill-down page for every title at once.
 
-Both pages read the session rows once.  The filtered rows are reduced to
+Both pages reduce the session rows once.  The filtered rows are reduced to
 per-(title, day, state, city) cells with their audience and session counts,
-and the cells are persisted (memory, spilling to disk): every panel
-re-aggregates the same stored cells, so the page costs one scan and one
-shuffle of the sessions however many panels it has.  A lost cached block is
-recomputed from its lineage.
+and the cells are checkpointed for this one call: every panel re-aggregates the
+same stored cells, so the page costs one scan and one shuffle of the sessions
+however many panels it has, and the next call reads the table anew.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,8 @@ from plateia.operators import enrich
 from plateia.operators.filters import FilterContext
 from plateia.operators.rankings import top_k, top_k_per_group
 from plateia.operators.series import moving_average, moving_average_extrema
-from plateia.plans.common import FULL_END, FULL_START, PERIOD_END, PERIOD_START, period_rows
+from plateia.plans.common import PERIOD_END, PERIOD_START, canonical_rows, period_rows
+from plateia.session import ensure_checkpoint_dir
 from plateia.sources.tables import read_table
 
 PANEL_SCHEMA = ["panel", "rank", "key", "value", "extra", "label"]
@@ -33,8 +32,9 @@ def cells(rows: DataFrame) -> DataFrame:
 
 
 def shared_cells(rows: DataFrame) -> DataFrame:
-    """The cells of ``rows``, persisted so that every panel reads the same ones."""
-    return cells(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    """The cells of ``rows``, checkpointed so that every panel reads the same ones."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return cells(rows).checkpoint()
 
 
 def _by(c: DataFrame, *keys: str) -> DataFrame:
@@ -142,10 +142,12 @@ def title_drilldown(c: DataFrame, cards: DataFrame, k: int = 7) -> DataFrame:
     return out
 
 
-def title_drilldown_job(spark: SparkSession, data_dir: str, start=FULL_START, end=FULL_END,
+def title_drilldown_job(spark: SparkSession, data_dir: str, start=None, end=None,
                         poster_base: str = enrich.DEFAULT_POSTER_BASE) -> DataFrame:
-    """The drill-down page of every title at once, over the period (default: whole table)."""
+    """The drill-down page of every title at once, over the period; without ``start``, over all dated sessions."""
     from plateia.plans.catalogue import film_cards_job
 
-    c = shared_cells(period_rows(spark, data_dir, start, end))
+    rows = (canonical_rows(spark, data_dir).where(F.col("day").isNotNull()) if start is None
+            else period_rows(spark, data_dir, start, end))
+    c = shared_cells(rows)
     return title_drilldown(c, film_cards_job(spark, data_dir, poster_base))

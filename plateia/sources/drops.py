@@ -97,7 +97,7 @@ def _expand(with_content: bool):
                     if with_content:
                         try:
                             body = archive.read(info)
-                        except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+                        except Exception as exc:  # damaged, encrypted or in an unsupported compression
                             error = f"unreadable member: {exc}"
                     for key, value in (("archive", path), ("member", info.filename),
                                        ("size", info.file_size), ("content", body), ("error", error)):
@@ -138,7 +138,7 @@ def with_names(df: DataFrame) -> DataFrame:
 
 
 def all_sources(files: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Every delivered file and every readable archive member, with content.
+    """Every delivered file and every archive member, with content (NULL if unreadable).
 
     Columns: ``source_id, path, member, name, stem, extension, content``;
     ``source_id`` is the path, or ``path!member`` for a member.
@@ -146,7 +146,7 @@ def all_sources(files: DataFrame, expanded: DataFrame) -> DataFrame:
     content = F.col("content") if "content" in files.columns else F.lit(None).cast("binary")
     loose = files.select(F.col("path").alias("source_id"), "path",
                          F.lit(None).cast("string").alias("member"), content.alias("content"))
-    members = (expanded.where(F.col("member").isNotNull() & F.col("error").isNull())
+    members = (expanded.where(F.col("member").isNotNull())
                        .select(F.concat_ws("!", "archive", "member").alias("source_id"),
                                F.col("archive").alias("path"), "member", "content"))
     return with_names(loose.unionByName(members))

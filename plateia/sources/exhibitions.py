@@ -67,39 +67,16 @@ def canonical(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return raw.select(*cols, *[F.col(c) for c in (extra or [])])
 
 
-def start_text_in_period(start: dt.date, end: dt.date):
-    """Range test on the raw start text that Parquet can evaluate from column statistics.
-
-    ``yyyy-MM-dd[ HH:mm:ss]`` text sorts like its date, so a session of the
-    period has text from ``start`` (inclusive) up to the day after ``end``
-    (exclusive).  The test is pushed into the scan and skips row groups of
-    other periods; the exact date comparison still runs on the converted day.
-    """
-    after = end + dt.timedelta(days=1)
-    return (F.col(START) >= F.lit(start.isoformat())) & (F.col(START) < F.lit(after.isoformat()))
-
-
-# Session setting naming a stored canonical table (see :func:`write_canonical`)
-# that analytic jobs read instead of converting the raw master on every query.
-CANONICAL_TABLE_CONF = "plateia.canonicalTable"
-
-
 def read_canonical(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
                    period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Canonical rows of the raw master found in ``data_dir``.
 
-    With ``period``, the raw start text is range-filtered in the scan first,
-    so only rows whose text lies in the period's range are converted.  When
-    the session names a stored canonical table (``plateia.canonicalTable``)
-    and no raw column is asked for, that table is read instead.
+    With ``period``, only sessions of its days.  Every start text is converted
+    first, so an unreadable one fails the job for any period.  A stored canonical
+    table (:func:`read_canonical_table`) skips the months outside a period.
     """
-    stored = spark.conf.get(CANONICAL_TABLE_CONF, None)
-    if stored and not extra:
-        return read_canonical_table(spark, stored, period)
-    raw = read_raw(spark, data_dir)
-    if period is not None:
-        raw = raw.where(start_text_in_period(*period))
-    return canonical(raw, extra)
+    rows = canonical(read_raw(spark, data_dir), extra)
+    return rows if period is None else rows.where(F.col("day").between(*map(F.lit, period)))
 
 
 def read_canonical_table(spark: SparkSession, path: str,

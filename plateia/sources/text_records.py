@@ -81,6 +81,7 @@ def _unique_names(header: list[str]) -> list[str]:
 
 def _decode_csv(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = _Out()
+    csv.field_size_limit(2 ** 31 - 1)
     for batch in batches:
         ids = batch.column("source_id").to_pylist()
         contents = batch.column("content")

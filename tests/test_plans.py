@@ -1,15 +1,20 @@
-"""Physical-plan checks: the period reaches the Parquet scan, scans read only the
-needed columns, analytic queries run without Python, and the overview page
-reads its sessions once."""
+"""Physical-plan checks: scans read only the needed columns, analytic queries run
+without Python, stored months are pruned, and pages never show stale numbers."""
 
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from plateia.plans import analytics, catalogue, dashboard, estimates, overview, quality
+from plateia.session import work_path
+from plateia.sources.exhibitions import read_canonical_table
 
 
 def _plan(df) -> str:
@@ -19,16 +24,6 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("job", [
-    dashboard.top_titles_by_audience_job, dashboard.top_cities_job, dashboard.moving_average_7_job,
-    dashboard.audience_by_state_job, analytics.exhibitor_state_share_job,
-])
-def test_period_is_pushed_into_the_scan(spark, sf001, job):
-    plan = _plan(job(spark, sf001))
-    assert "PushedFilters: [IsNotNull(DT_INICIO_EXIBICAO), GreaterThanOrEqual(DT_INICIO_EXIBICAO,2023-01-01)" in plan
-    assert "LessThan(DT_INICIO_EXIBICAO,2024-01-01)" in plan
-
-
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(dashboard.top_titles_by_audience_job(spark, sf001))
     assert "ReadSchema: struct<DT_INICIO_EXIBICAO:string,TITULO_BRASIL:string,PUBLICO:double>" in plan
@@ -50,26 +45,29 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_overview_reads_its_sessions_once(spark, sf001):
-    plan = _plan(overview.overview_panels_job(spark, sf001))
-    assert "InMemoryTableScan" in plan
+@pytest.mark.parametrize("job", [overview.overview_panels_job, overview.title_drilldown_job])
+def test_pages_see_files_that_arrive_between_calls(spark, sf001, tmp_path, job):
+    for name in os.listdir(sf001):
+        if name != "exhibitions.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    sessions = tmp_path / "exhibitions.parquet"
+    sessions.mkdir()
+    total = lambda: job(spark, str(tmp_path)).where("panel = 'daily'" if job is overview.overview_panels_job else "section = 'daily'").agg(F.sum("value")).first()[0]
+    for copy in (1, 2):
+        shutil.copy(os.path.join(sf001, "exhibitions.parquet"), sessions / f"part-{copy}.parquet")
+        spark.catalog.refreshByPath(str(sessions))
+        if copy == 1:
+            before = total()
+    assert total() == 2 * before
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_stored_canonical_table_prunes_months(spark, sf001):
-    from plateia.session import work_path
-    from plateia.sources.exhibitions import CANONICAL_TABLE_CONF
     stored = work_path(spark, "test_canonical")
     dashboard.canonical_exhibitions(spark, sf001, out=stored)
-    expected = sorted(tuple(r) for r in dashboard.top_titles_by_audience_job(spark, sf001).collect())
-    spark.conf.set(CANONICAL_TABLE_CONF, stored)
-    try:
-        job = dashboard.top_titles_by_audience_job(spark, sf001)
-        plan = _plan(job)
-        got = sorted(tuple(r) for r in job.collect())
-    finally:
-        spark.conf.unset(CANONICAL_TABLE_CONF)
-    assert got == expected
-    assert "PartitionFilters: [isnotnull(month" in plan and "2023-01" in plan
+    rows = read_canonical_table(spark, stored, (dt.date(2023, 1, 1), dt.date(2023, 12, 31)))
+    assert "PartitionFilters: [isnotnull(month" in _plan(rows)
+    assert rows.count() == dashboard.filter_period_job(spark, sf001).count()
 
 
 @pytest.mark.parametrize("job", [
