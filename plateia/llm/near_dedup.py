@@ -12,11 +12,11 @@ Groups may be huge, so the pairs inside a band are never written out:
    happens by chance once in 10^17 pairs).
 2. Each node is compared with a few centres, and the links give first components.
 3. In the bands that still hold several components, every node outside the
-   band's largest component meets the nodes of the other components.  Where the
-   signatures agree in fewer than 200 values, the pair is ruled out, which is wrong
-   once in ten thousand times at exactly 0.8; the others are compared in full.
-   After that, each two nodes of a band are compared or already linked, so the
-   result is that of comparing them all.
+   band's largest component meets the nodes of the other components.  Short
+   digests of the signatures rule out most pairs that are no links, wrongly so once
+   in ten thousand times at exactly 0.8; the join compares the others in full and
+   writes out the links alone.  After that, each two nodes of a band are compared or
+   already linked, so the result is that of comparing them all.
 
 Defined cases: a text of fewer than five words has one shingle, of all its words;
 texts without words, or missing, are alone.  Rows that repeat an id and its text
@@ -39,10 +39,10 @@ from plateia.session import ensure_checkpoint_dir, ship_with_tasks
 WORDS = 5
 BANDS, BAND_SIZE = 40, 7
 VALUES = BANDS * BAND_SIZE
-#: Signatures are also kept as eight bits of each value, a bit per plane, in 64-bit words padded with equal bits.
-PLANES, PLANE_WORDS = 8, -(-VALUES // 64)
-#: Two sets with a similarity of 0.8 agree in about 224 of the 280 eight-bit values, with a deviation of 6.7.
-LEAST_AGREEMENT = 200
+#: Signatures are also kept as two bits of each value, a bit per plane, in 64-bit words padded with equal bits.
+PLANES, PLANE_WORDS = 2, -(-VALUES // 64)
+#: Two sets with a similarity of 0.8 agree in about 238 of the 280 two-bit values, with a deviation of 6.
+LEAST_AGREEMENT = 214
 CENTRES = 8
 #: Bytes of text hashed at once, which bounds a task's memory; one longer text is hashed alone.
 CHUNK = 2_000_000
@@ -114,13 +114,17 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node bigint, shingles array<int>")
 
 
+def is_link(first: str, second: str) -> Column:
+    """Whether two shingle sets have a similarity of 0.8 or more."""
+    # shared / (a + b - shared) >= 4 / 5, in whole numbers
+    return 9 * F.size(F.array_intersect(first, second)) >= 4 * (F.size(first) + F.size(second))
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets have a similarity of 0.8 or more."""
+    """The pairs ``a, b`` that are links."""
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    # shared / (a + b - shared) >= 4 / 5, in whole numbers
-    return pairs.join(first, "a").join(second, "b").where(9 * shared >= 4 * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").where(is_link("of_a", "of_b")).select("a", "b")
 
 
 def centre_pairs(members: DataFrame) -> DataFrame:
@@ -142,24 +146,26 @@ def agreement(first: str, second: str) -> Column:
     return VALUES - differing
 
 
-def remaining_pairs(members: DataFrame, nodes: DataFrame, components: DataFrame, compared: DataFrame) -> DataFrame:
-    """The pairs of a band that lie in different components and may be similar, each once, without those in ``compared``."""
+def remaining_links(members: DataFrame, nodes: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """The links ``a, b`` between nodes that share a band and lie in different components."""
     placed = (members.join(components, "node", "left")
                      .select("band", "node", F.coalesce("root", "node").alias("root")))
     sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     mixed = (sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
                   .where("roots > 1").select("band", F.col("most.root").alias("largest")))
-    placed = placed.join(mixed, "band").join(nodes.select("node", "size", "bands", "planes"), "node")
+    details = nodes.select("node", "size", "bands", "planes").join(sets, "node")
+    placed = placed.join(mixed, "band").checkpoint().join(details, "node")
     outside = placed.where("root != largest").select(
-        "band", *(F.col(name).alias(f"{name}_a") for name in ("node", "root", "size", "bands", "planes")))
+        "band", *(F.col(name).alias(f"{name}_a") for name in ("node", "root", *details.columns[1:])))
     apart = (F.col("root") != F.col("root_a")) & ((F.col("root") == F.col("largest")) | (F.col("node_a") < F.col("node")))
     # Sets of a similarity of 0.8 differ by a fifth in size at most.
     sized = 5 * F.least("size", "size_a") >= 4 * F.greatest("size", "size_a")
-    # Nodes that share several bands meet in each of them; the pair is made in the first.
+    # Nodes that share several bands meet in each of them; they are compared in the first.
     first = F.get(F.array_intersect("bands", "bands_a"), F.lit(0)) == F.col("band")
-    pairs = outside.join(placed, "band").where(apart & sized & (agreement("planes", "planes_a") >= LEAST_AGREEMENT) & first)
-    pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
-    return pairs.join(compared, ["a", "b"], "left_anti")
+    # The costly tests come last, so that few pairs reach them.
+    link = apart & sized & (agreement("planes", "planes_a") >= LEAST_AGREEMENT) & first & is_link("shingles", "shingles_a")
+    return (outside.withColumnRenamed("band", "band_a").join(placed, (F.col("band") == F.col("band_a")) & link)
+                   .select(F.col("node_a").alias("a"), F.col("node").alias("b")))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -180,9 +186,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     wanted = compared.select("node", F.col("doc_id").alias("first_id"), F.col("body").alias("first_body"))
     texts = keyed(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("body") == F.col("first_body")))
     sets = shingle_sets(texts.select("node", "text")).dropDuplicates(["node"]).checkpoint()
-    tried = centre_pairs(members).checkpoint()
-    components = component_of(similar(tried, sets).checkpoint())
-    rest = similar(remaining_pairs(members, compared, components, tried), sets).checkpoint()
+    components = component_of(similar(centre_pairs(members), sets).checkpoint())
+    rest = remaining_links(members, compared, components, sets).checkpoint()
     roots = component_of(components.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
     placed = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("size", "bands", "planes", "node")
