@@ -1,18 +1,24 @@
-"""License notices, found by conditional compression.
-
-Words that license texts use mark candidate blocks.  Each block is compressed with
-every template as a raw zstandard dictionary: the template whose text the block
-repeats saves the most bytes.  The best templates are then confirmed by comparing
-words: at most one word in ten may be missing or added, and none with a digit.
-
-Defined cases: a missing or empty text has no notices; notices that stand close
-together are found one after another.
+"""License notices, found by shared words and told apart by conditional compression.
+
+A notice differs from its template in at most one word in ten, missing or added, and
+lacks no version number.  Each template is cut into one piece more than words may
+differ, so every notice has at least one piece unchanged.  The scan looks up these
+pieces and compares the words on both sides of them, wherever they stand and however
+long the text is.  Where notices of several templates overlap, their text is compressed
+with each template as a raw zstandard dictionary: the template that saves the most
+bytes explains it best.
+
+Case, punctuation and comment marks do not count.  Defined cases: a missing or empty
+text has no notices.
 """
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+import string
+from bisect import bisect
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -39,69 +45,117 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
-CUE = re.compile(r"licen[sc]e|permission|redistribut|copyright|copies of the software", re.IGNORECASE)
 WORD = re.compile(r"\S+")
-#: Characters around a cue that belong to its block, and the number of templates to confirm for a block.
-MARGIN, CONFIRMED = 400, 3
+#: Marks around words that do not count.
+MARKS = string.punctuation + "\u201c\u201d\u2018\u2019\u00ab\u00bb\u2013\u2014\u2022\u00a9"
+#: A version number: a single digit, with or without decimals, unlike years and street numbers.
+VERSION = re.compile(r"(?<![0-9])[0-9](?![0-9])")
+
+#: Longer templates are refused: comparing takes time with the square of the words that may differ.
+MOST_WORDS = 10_000
 
 ship_with_tasks(__name__)
 
 
 def plain_words(text: str) -> list[str]:
-    return [word.strip(".,;:()\"'").lower() for word in WORD.findall(text)]
+    """The words as they are compared, one for each run without white space; marks alone leave an empty word."""
+    text = text.lower().replace("licence", "license").replace("https://", "http://")
+    return [word.strip(MARKS) for word in text.split()]
+
+
+def follow(wanted: list[str], words: list[str], most: int) -> tuple[int, int] | None:
+    """Least number of differing words, ``most`` at most, with which ``words`` begin with all of ``wanted``, and where it ends."""
+    reached = {0: 0}  # by the lead of ``words``: how far in ``wanted``
+    for differing in range(most + 1):
+        for lead, n in reached.items():
+            while n < len(wanted) and n + lead < len(words) and wanted[n] == words[n + lead]:
+                n += 1
+            if n == len(wanted):
+                return differing, n + lead
+            reached[lead] = n
+        further: dict[int, int] = {}
+        for lead, n in reached.items():
+            if n + lead < len(words):
+                further[lead + 1] = max(n, further.get(lead + 1, 0))
+            if not VERSION.search(wanted[n]):
+                further[lead - 1] = max(n + 1, further.get(lead - 1, 0))
+        reached = further
+    return None
 
 
 class Scanner:
-    """The templates, ready for compressing and comparing; built once per task."""
+    """The templates, ready for comparing and compressing; built once per task."""
 
-    def __init__(self):
+    def __init__(self, templates: list[tuple[str, str]]):
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.templates = [(name, plain_words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in TEMPLATES]
-
-    def saved(self, block: bytes) -> list[tuple[int, int]]:
-        """Bytes that each template saves, most first, with the template's number."""
-        size = len(self.plain.compress(block))
-        return sorted(((size - len(t[2].compress(block)), -n) for n, t in enumerate(self.templates)), reverse=True)
-
-    def scan_block(self, text: str, start: int, end: int) -> list[tuple[str, int, int, int]]:
-        """Notices in ``text[start:end]``: license, start, end and number of differing words."""
-        places = [(m.start() + start, m.end() + start) for m in WORD.finditer(text[start:end])]
-        words = plain_words(text[start:end])
-        for gain, number in self.saved(text[start:end].encode("utf-8", "replace"))[:CONFIRMED]:
-            name, wanted, _ = self.templates[-number]
-            blocks = [b for b in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if b.size]
-            if gain <= 0 or not blocks:
-                continue
-            # The longest run in common anchors the notice; parts further off than its length are other text.
-            anchor = max(blocks, key=lambda b: b.size)
-            near = [b for b in blocks if abs((b.b - b.a) - (anchor.b - anchor.a)) <= len(wanted) // 10]
-            first, last = near[0].b, near[-1].b + near[-1].size
-            met = {n for b in near for n in range(b.a, b.a + b.size)}
-            missing = [word for n, word in enumerate(wanted) if n not in met]
-            differing = len(missing) + (last - first - len(met))
-            if differing <= len(wanted) // 10 and not any(map(str.isdigit, "".join(missing))):
-                found = (name, places[first][0], places[last - 1][1], differing)
-                return [*self.scan(text, start, found[1]), found, *self.scan(text, found[2], end)]
-        return []
-
-    def scan(self, text: str, start: int, end: int) -> list[tuple[str, int, int, int]]:
-        """Notices in a part of a text, by place."""
-        blocks: list[list[int]] = []
-        for cue in CUE.finditer(text, start, end):
-            if blocks and cue.start() - MARGIN <= blocks[-1][1]:
-                blocks[-1][1] = min(end, cue.end() + MARGIN)
-            else:
-                blocks.append([max(start, cue.start() - MARGIN), min(end, cue.end() + MARGIN)])
-        return [notice for first, last in blocks for notice in self.scan_block(text, first, last)]
-
-
-def find_licenses(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``notices`` of every document: license, start, end (code points) and differing words."""
+        self.templates, self.dictionaries = [], {}
+        self.pieces: dict[tuple[str, str], list[tuple[int, int, list[str]]]] = defaultdict(list)
+        for number, (name, text) in enumerate(templates):
+            words = [word for word in plain_words(text) if word]
+            if not 2 <= len(words) <= MOST_WORDS:
+                raise ValueError(f"a template of {name} has {len(words)} words; 2 to {MOST_WORDS} are possible")
+            self.templates.append((name, text, words, Counter(words)))
+            count = len(words) // 10 + 1
+            for start, end in pairwise(len(words) * n // count for n in range(count + 1)):
+                self.pieces[words[start], words[start + 1]].append((number, start, words[start:end]))
+
+    def compare(self, number: int, start: int, words: list[str], place: int, free: int) -> tuple[int, int, int] | None:
+        """First and last word and differing words of the notice whose word ``start`` is at ``place``; none begins before ``free``."""
+        _, _, wanted, counts = self.templates[number]
+        most = len(wanted) // 10
+        before = words[max(free, place - start - most):place]
+        after = words[place:place - start + len(wanted) + most]
+        if most and (counts - Counter(before) - Counter(after)).total() > most:
+            return None
+        left = follow(wanted[:start][::-1], before[::-1], most)
+        right = left and follow(wanted[start:], after, most - left[0])
+        return right and (place - left[1], place + right[1], left[0] + right[0])
+
+    def saved(self, number: int, passage: bytes) -> int:
+        """Bytes that a template saves when a passage is compressed."""
+        if number not in self.dictionaries:
+            text = zstandard.ZstdCompressionDict(self.templates[number][1].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.dictionaries[number] = zstandard.ZstdCompressor(level=3, dict_data=text)
+        return len(self.plain.compress(passage)) - len(self.dictionaries[number].compress(passage))
+
+    def scan(self, text: str) -> list[tuple[str, int, int, int]]:
+        """Notices in a text, by place: license, start, end and number of differing words."""
+        every = plain_words(text)
+        words = [word for word in every if word]
+        found, ends, compared = [], defaultdict(int), set()
+        for place, pair in enumerate(pairwise(words)):
+            for number, start, piece in self.pieces.get(pair, ()):
+                if (place < ends[number] or words[place:place + len(piece)] != piece or (number, place - start) in compared):
+                    continue
+                compared.add((number, place - start))
+                notice = self.compare(number, start, words, place, ends[number])
+                if notice:
+                    found.append((number, *notice))
+                    ends[number] = notice[1]
+        if not found:
+            return []
+        places = [m.span() for m, word in zip(WORD.finditer(text), every) if word]
+        ranked = []
+        for number, first, last, differing in found:
+            start, end = places[first][0], places[last - 1][1]
+            ranked.append((-self.saved(number, text[start:end].encode("utf-8", "replace")), differing, start, end, self.templates[number][0]))
+        kept: list[tuple[int, int, str, int]] = []
+        for _, differing, start, end, name in sorted(ranked):
+            n = bisect(kept, (start, end))
+            if (n == 0 or kept[n - 1][1] <= start) and (n == len(kept) or end <= kept[n][0]):
+                kept.insert(n, (start, end, name, differing))
+        return [(name, start, end, differing) for start, end, name, differing in kept]
+
+
+def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """``doc_id`` and ``notices`` of every document: license, start, end (code points) and differing words.
+
+    ``templates`` are pairs of a license's name and the text of a notice, of ``MOST_WORDS`` words at most.
+    """
     def run(batches):
-        scanner = Scanner()
+        scanner = Scanner(templates)
         for batch in batches:
-            found = [[dict(zip(("license", "start", "end", "differing"), notice)) for notice in scanner.scan(text or "", 0, len(text or ""))]
+            found = [[dict(zip(("license", "start", "end", "differing"), notice)) for notice in scanner.scan(text or "")]
                      for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "notices"])
 
