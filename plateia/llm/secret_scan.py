@@ -2,7 +2,8 @@
 
 Three patterns find assignments to names like ``password``, cloud access keys and
 long hexadecimal strings.  Every other token that could be a secret is scored with
-its surrounding text by a convolutional network.  It learns from a sample: what the
+its surrounding text by a convolutional network, in overlapping windows of which the
+most suspicious counts.  Plain words under 16 characters are not scored.  The network learns from a sample: what the
 patterns find, with key names masked in half of the cases so that it must judge the
 value itself, against tokens that they leave.  On findings kept apart, its scores
 are calibrated to probabilities, and its threshold is the highest that still finds
@@ -33,9 +34,11 @@ PATTERNS = {
 }
 LEARNED = "learned"
 KINDS = (*PATTERNS, LEARNED)
-#: A token that may be a secret: 16 characters or more, a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}")
-BEFORE = 20
+#: A token that may be a secret: 16 characters or more, or 8 or more that mix letters with digits or change to capitals within.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?:[A-Za-z0-9+/_.=-]{16,}|(?=[A-Za-z0-9+/_.=-]{8})"
+                       r"(?=[A-Za-z0-9+/_.=-]*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]))[A-Za-z0-9+/_.=-]+)")
+#: Characters that a window shows before its place, and the step between the windows of a token.
+BEFORE, STEP = 20, 22
 LEAST_EXAMPLES = 20
 
 ship_with_tasks(__name__)
@@ -60,10 +63,15 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
 
 
 def window(text: str, start: int) -> str:
-    """The characters around the start of a token."""
+    """The characters around a place in a token."""
     return text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:start + char_network.WIDTH - BEFORE]
 
 
+def windows_of(text: str, start: int, end: int) -> list[str]:
+    """Overlapping windows from before a token to the text after it."""
+    return [window(text, place) for place in range(start, max(start + 1, end - 2), STEP)]
+
+
 def examples(docs: DataFrame, docs_sampled: int, most: int) -> tuple[list[str], np.ndarray]:
     """Windows and labels (1 for a secret) from about ``docs_sampled`` whole texts, ``most`` at most of either label."""
     def run(batches):
@@ -73,14 +81,15 @@ def examples(docs: DataFrame, docs_sampled: int, most: int) -> tuple[list[str],
                 spans = pattern_spans(text or "")
                 for start, number, end in spans:
                     value = end - len(PATTERNS["assign"][0].match(text, start)[2]) if number == 0 else start
-                    seen = window(text, value)
-                    windows.append("\0" * BEFORE + seen[BEFORE:] if value % 2 else seen)
-                    labels.append(1)
+                    seen, *others = windows_of(text, value, end)
+                    windows += ["\0" * BEFORE + seen[BEFORE:] if value % 2 else seen, *others]
+                    labels += [1] * (1 + len(others))
                 tokens = candidates(text or "", spans) + [m.span() for m in re.finditer(r"\S{12,}", text or "")][:20]
                 for start, end in tokens:
                     if not any(a < end and start < b for a, _, b in spans):
-                        windows.append(window(text, start))
-                        labels.append(0)
+                        seen = windows_of(text, start, end)
+                        windows += seen
+                        labels += [0] * len(seen)
             yield pa.RecordBatch.from_arrays([pa.array(windows, pa.string()), pa.array(labels, pa.int32())], ["seen", "label"])
 
     share = min(1.0, docs_sampled / max(1, docs.count()))
@@ -130,8 +139,10 @@ def find_secrets(docs: DataFrame, detector: Detector | None) -> DataFrame:
             spans = [pattern_spans(text) for text in texts]
             open_tokens = [(n, start, end) for n, text in enumerate(texts) for start, end in candidates(text, spans[n])]
             if detector and open_tokens:
-                judged = detector.secret([window(texts[n], start) for n, start, _ in open_tokens])
-                for (n, start, end), secret in zip(open_tokens, judged):
+                seen = [windows_of(texts[n], start, end) for n, start, end in open_tokens]
+                judged = detector.secret([one for windows in seen for one in windows])
+                firsts = np.cumsum([0, *map(len, seen[:-1])])
+                for (n, start, end), secret in zip(open_tokens, np.logical_or.reduceat(judged, firsts)):
                     if secret:
                         spans[n].append((start, len(PATTERNS), end))
             found = [[{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(own)] for own in spans]
