@@ -19,9 +19,10 @@ from plateia.session import work_path
 
 
 def keep_recognised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents teach."""
+    """Documents in one of the languages that the labelled documents teach; those without a label get the predicted one."""
     found = language_id.identify(docs, *language_id.fit(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+                 .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:

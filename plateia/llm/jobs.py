@@ -92,8 +92,8 @@ def domain() -> Column:
     return F.when(F.col("source").rlike("^src[0-9]$"), "crawl").otherwise("collection")
 
 
-#: Target weights; sources share their language's budget evenly.
-TARGET = {"domain": {"crawl": 0.5, "collection": 0.5}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}}
+#: Target weights; sources share their language's budget evenly, and all other languages, and texts without one, have 0.05 together.
+TARGET = {"domain": {"crawl": 0.5, "collection": 0.5}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15, mixing.OTHERS: 0.05}}
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ document would exceed its budget.
 
 Tokens are words: runs of characters other than ASCII white space.
 
-Defined cases: names without a weight have weight 1, and children with weight 0
-get nothing; a missing name is a child of its own; missing texts have no tokens and
+Defined cases: names without a weight share the weight of ``OTHERS`` evenly, or have
+weight 1 each if that is not given; children with weight 0 get nothing; a missing name is a child of its own; missing texts have no tokens and
 come along with the documents around them; rows with equal ids share their place.
 An empty table gives an empty result.
 """
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from plateia.session import ensure_checkpoint_dir
 
 LEVELS = ("domain", "lang", "source")
+#: Stands in a table of weights for all names that it does not list, together.
+OTHERS = "*"
 #: A leaf's order is cut into so many slots, so that only one of them has to be added up document by document.
 SLOTS = 4096
 #: More leaves than this are joined without a broadcast.
@@ -30,13 +32,24 @@ BROADCAST_LEAVES = 50_000
 
 
 def weight_of(level: str, weights: dict[str, dict[str, float]]) -> Column:
-    """The weight of a node among its siblings."""
-    found = F.lit(1.0)
+    """The weight of a node among its siblings; that of ``OTHERS`` is still to be shared."""
+    found = F.lit(float(weights.get(level, {}).get(OTHERS, 1.0)))
     for name, weight in weights.get(level, {}).items():
-        found = F.when(F.col(level) == name, float(weight)).otherwise(found)
+        if name != OTHERS:
+            found = F.when(F.col(level) == name, float(weight)).otherwise(found)
     return found
 
 
+def share_others(nodes: DataFrame, parents: list[str], level: str, weights: dict[str, dict[str, float]]) -> DataFrame:
+    """The nodes with the weight of ``OTHERS`` shared among the siblings with text that have none of their own."""
+    if OTHERS not in weights.get(level, {}):
+        return nodes
+    listed = F.coalesce(F.col(level).isin([name for name in weights[level] if name != OTHERS]), F.lit(False))
+    siblings = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
+    sharing = F.greatest(F.sum((~listed & (F.col("room") > 0)).cast("int")).over(siblings), F.lit(1))
+    return nodes.withColumn("weight", F.when(listed, F.col("weight")).otherwise(F.col("weight") / sharing))
+
+
 def split_budget(nodes: DataFrame, parents: list[str]) -> DataFrame:
     """``nodes`` with their share of ``budget``, from their parent's budget, ``weight`` and ``room``.
 
@@ -65,6 +78,7 @@ def leaf_budgets(supply: DataFrame, budget_share: float, epochs: int, weights: d
     for depth, level in enumerate(LEVELS):
         parents, here = list(LEVELS[:depth]), list(LEVELS[:depth + 1])
         nodes = supply.groupBy(*here).agg((F.sum("tokens") * epochs).alias("room")).withColumn("weight", weight_of(level, weights))
+        nodes = share_others(nodes, parents, level, weights)
         if parents:
             nodes = nodes.alias("n").join(budgets.alias("p"), [F.col(f"n.{p}").eqNullSafe(F.col(f"p.{p}")) for p in parents])
             nodes = nodes.select(*(F.col(f"n.{name}") for name in here), "n.room", "n.weight", "p.budget")
