@@ -4,8 +4,8 @@ The lines seen so far are kept as sorted runs on levels, as in a log-structured
 merge tree: every batch of documents adds one run to level 0, and as soon as a
 level holds ``fanout`` runs they are merged into one run of the next level.  A
 run has one row per distinct line: its hash, in how many documents it was found
-and the largest id among them.  A batch is cleaned by a merge anti-join of its
-lines with the runs.
+and the largest id among them.  After the last batch, all documents are cleaned by
+one anti-join of their lines with the runs.
 
 Lines are compared by key: ASCII white space stripped at both ends, A-Z in lower
 case.  Only keys of at least ``min_chars`` code points count.  A key found in at
