@@ -6,17 +6,20 @@ parameters to a whole table, and returns the full result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateia.llm import (exact_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pieces, quality, secret_scan,
-                         warc)
+from plateia.llm import (byte_pairs, exact_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pieces, quality,
+                         secret_scan, vector_codes, warc, whitening)
 from plateia.llm.text import deal
+from plateia.llm.vectors import whole_vectors
 from plateia.session import table_path, work_path
 
 MODEL_FILE = "piece_bpe_32k.model"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +109,44 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find license notices in every text."""
     found = licenses.find_licenses(read_documents(spark, data_dir))
     return found.select("doc_id", F.size("notices").alias("n_notices"), "notices")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all complete embeddings; one row per vector and component."""
+    vectors = whole_vectors(read_embeddings(spark, data_dir).select("vec_id", "embedding"), "embedding", 64, 1_000_000)
+    fitted = whitening.fit(vectors, "embedding", most=32)
+    found = whitening.whiten(vectors, "embedding", fitted)
+    explained = F.lit([float(share) for share in fitted.explained]).cast("array<double>")
+    return (found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+                 .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("bigint").alias("n"),
+                         F.col("deviation").cast("bigint").alias("deviation"), "whitened",
+                         F.get(explained, F.col("place")).alias("explained"),
+                         F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def encode_bytes(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Encode every text by byte pairs and decode it again; returns token counts and digests.
+
+    ``ranks`` is a file of ranked pieces; by default, that of the folder TOKENIZER_DIR names.
+    """
+    vocabulary = byte_pairs.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    decoded = byte_pairs.decode(byte_pairs.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all complete embeddings to eight codes of four bits, with the errors that this makes."""
+    vectors = whole_vectors(read_embeddings(spark, data_dir).select("vec_id", "label", "embedding"), "embedding", 4096)
+    coded, books = vector_codes.compress(vectors, "embedding")
+    coded = coded.select("vec_id", "label", "codes", F.col("error").cast("bigint").alias("error"))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+                 .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
