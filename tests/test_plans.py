@@ -52,6 +52,7 @@ def test_pages_see_files_that_arrive_between_calls(spark, sf001, tmp_path, job):
             os.symlink(os.path.join(sf001, name), tmp_path / name)
     sessions = tmp_path / "exhibitions.parquet"
     sessions.mkdir()
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     total = lambda: job(spark, str(tmp_path)).where("panel = 'daily'" if job is overview.overview_panels_job else "section = 'daily'").agg(F.sum("value")).first()[0]
     for copy in (1, 2):
         shutil.copy(os.path.join(sf001, "exhibitions.parquet"), sessions / f"part-{copy}.parquet")
@@ -59,7 +60,7 @@ def test_pages_see_files_that_arrive_between_calls(spark, sf001, tmp_path, job):
         if copy == 1:
             before = total()
     assert total() == 2 * before
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def test_stored_canonical_table_prunes_months(spark, sf001):
