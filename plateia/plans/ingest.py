@@ -1,12 +1,13 @@
 """Ingestion jobs: from delivered files to converted per-source tables and the master.
 
-The flow is discover -> skip what the manifest says is written -> decode by
-format -> write each source's records to its own converted table -> log the
-outcome in the manifest -> rebuild the master from every converted table.
+The flow is discover -> skip what the manifest says is written -> decode ->
+write each source's records to its own converted table -> log the outcome in the
+manifest -> rebuild the master from every converted table -> publish the master as
+the typed table that the dashboard queries read.
 
 * The archive listing (names only) is checkpointed and drives the inventory,
-  the skipped sources and the failed archives; member bytes are expanded once,
-  inside the decoding job, for the sources still to convert, and the decoded
+  the skipped sources and the failed archives.  Each archive is opened once more,
+  to decode the members still to convert, whatever their formats; the decoded
   records are checkpointed to the shared checkpoint folder.
 * Converted tables are partitions (one folder per source) under a folder per
   run; the master takes, for each source, the run the manifest records.
@@ -25,10 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateia import versions
+from plateia.functions.columns import calendar_date, whole_audience
 from plateia.session import ensure_checkpoint_dir, path_exists, work_path
 from plateia.sources import drops
-from plateia.sources.text_records import decode_csv, decode_json, decode_parquet
-from plateia.sources.workbooks import decode_xlsx
+from plateia.sources.exhibitions import AUDIENCE, CITY, START, STATE, TITLE, write_canonical
+from plateia.sources.records import decode, readable, status_of
 from plateia.sources.tables import read_table
 
 # Text that reads as a missing value in CSV sources (the empty field included).
@@ -49,9 +51,6 @@ MANIFEST_SCHEMA = ("source_id string, format string, status string, row_count bi
 CONVERTED_SCHEMA = ("source_id string, row_number bigint, fields map<string,string>, types map<string,string>, "
                     "format string, run string, source_key string")
 
-_DECODERS = {"csv": decode_csv, "json": decode_json, "parquet": decode_parquet, "xlsx": decode_xlsx}
-
-
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_manifest")
 
@@ -78,23 +77,21 @@ def pending(sources: DataFrame, manifest: DataFrame) -> DataFrame:
     return sources.join(written_sources(manifest), "source_id", "left_anti")
 
 
-def decode_all(sources: DataFrame, formats=("csv", "json", "parquet", "xlsx")) -> tuple[DataFrame, DataFrame]:
-    """Decode every source by its format: (records with ``format``, status with ``format``).
+def decode_all(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode every source in the files: (records as read, status).
 
-    All formats are decoded in one job whose output is checkpointed to the
-    shared checkpoint folder; records and status are read from it, so the
-    bytes are decoded once and a lost executor does not redo the decoding.
+    One job decodes all formats and its output is checkpointed to the shared
+    checkpoint folder; records and status are read from it, so the bytes are
+    decoded once and a lost executor does not redo the decoding.
     """
-    decoded = None
-    for fmt in formats:
-        part = _DECODERS[fmt](sources.where(F.col("format") == fmt)).withColumn("format", F.lit(fmt))
-        if fmt == "csv":
-            part = part.withColumn("fields", null_tokens(F.col("fields")))
-        decoded = part if decoded is None else decoded.unionByName(part)
-    ensure_checkpoint_dir(sources.sparkSession)
-    decoded = decoded.checkpoint()
-    return (decoded.where(F.col("kind") == "record").select("source_id", "row_number", "fields", "types", "format"),
-            decoded.where(F.col("kind") == "status").select("source_id", "rows", "error", "format"))
+    ensure_checkpoint_dir(files.sparkSession)
+    decoded = decode(files).checkpoint()
+    return readable(decoded), status_of(decoded)
+
+
+def known_values(records: DataFrame) -> DataFrame:
+    """Records with the missing-value tokens of CSV text as NULL; other formats have values of their own for it."""
+    return records.withColumn("fields", F.when(F.col("format") == "csv", null_tokens(F.col("fields"))).otherwise(F.col("fields")))
 
 
 def null_tokens(fields: Column) -> Column:
@@ -113,28 +110,49 @@ def outcome(status: DataFrame) -> DataFrame:
 
 
 def write_converted(records: DataFrame, root: str, run: str) -> None:
-    """Store each source's records in its own folder, under this run's folder.
+    """Store each source's records, as read, in its own folder, under this run's folder.
 
     A source converted again by a later run (after a stop before its manifest
     row was written) gets a new folder; the master only takes the run that
     the manifest records, so nothing is overwritten and nothing counted twice.
+    Large sources are written by several tasks.
     """
     keyed = records.withColumn("source_key", F.substring(F.sha2(F.col("source_id"), 256), 1, 20))
-    (keyed.repartition("source_key").write.mode("errorifexists")
+    (keyed.hint("rebalance", "source_key").write.mode("errorifexists")
           .partitionBy("source_key").parquet(f"{root}/run={run}"))
 
 
+def stored_names(names: list[str], taken: tuple[str, ...] = ("source_id",)) -> dict[str, str]:
+    """The column that stores each name: the name itself, unless an earlier one differs only in case.
+
+    Spark finds columns whatever their case, so ``Titulo`` beside ``TITULO`` is stored as
+    ``Titulo (2)``; the stored column's metadata keep its exact name.
+    """
+    used, found = {name.lower() for name in taken}, {}
+    for name in names:
+        own, repeat = name, 1
+        while own.lower() in used:
+            repeat += 1
+            own = f"{name} ({repeat})"
+        used.add(own.lower())
+        found[name] = own
+    return found
+
+
 def master_rows(records: DataFrame, columns: list[str]) -> DataFrame:
-    """Align records by column name: one column per name, NULL where a source lacks it.
+    """Align records by exact column name: one column per name, NULL where a source lacks it.
 
-    Every column is text except ``PUBLICO``, read as a double.
+    Every column is text except ``PUBLICO``, read as a double; a timestamp that
+    starts a session is given to the second.
     """
     cols = [F.col("source_id")]
-    for name in columns:
+    for name, stored in stored_names(columns).items():
         value = F.col("fields").getItem(name)
-        if name == "PUBLICO":
+        if name == AUDIENCE:
             value = value.try_cast("double")
-        cols.append(value.alias(name))
+        if name == START:
+            value = F.when(F.col("types").getItem(name) == "timestamp", F.substring(value, 1, 19)).otherwise(value)
+        cols.append(value.alias(stored, metadata={"name": name}))
     return records.select(*cols)
 
 
@@ -145,22 +163,14 @@ def column_names(records: DataFrame) -> list[str]:
     return front + sorted(n for n in names if n not in front)
 
 
-def aligned_master(records: DataFrame, stored: bool = False) -> DataFrame:
-    """Records aligned by column name into master rows.
-
-    Unless ``stored`` says they already come from stored data, the records are
-    checkpointed first: the column names are read from them and the rows are
-    built from them without decoding twice.
-    """
-    if not stored:
-        ensure_checkpoint_dir(records.sparkSession)
-        records = records.checkpoint()
-    return master_rows(records, column_names(records))
+def aligned_master(records: DataFrame) -> DataFrame:
+    """Stored records aligned by column name into master rows; they are read twice, for the names and for the rows."""
+    return master_rows(known_values(records), column_names(records))
 
 
-def write_master(records: DataFrame, root: str, stored: bool = False) -> None:
-    """Store the master built from ``records`` as the next version at ``root``."""
-    rows = aligned_master(records, stored)
+def write_master(records: DataFrame, root: str) -> None:
+    """Store the master built from stored ``records`` as the next version at ``root``."""
+    rows = aligned_master(records)
     versions.write_next(records.sparkSession, root, rows.write.mode("errorifexists").parquet)
 
 
@@ -200,27 +210,47 @@ def stem_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
                      .where(F.col("sources") >= 2))
 
 
-def _decoded_sources(spark: SparkSession, data_dir: str, formats, members_only: bool = False):
+def decoded_values(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
+    """Records of every delivered source, or of those in one format, with missing values as NULL."""
     files = drops.read_drop_files(spark, data_dir)
-    expanded = drops.expand_archives(files)
-    sources = drops.ingestible(drops.all_sources(files, expanded)).where(F.col("format").isin(*formats))
-    if members_only:
-        sources = sources.where(F.col("member").isNotNull())
-    return decode_all(sources, formats)
+    if fmt is not None:
+        files = files.where(drops.is_zip(F.col("path")) | (drops.extension(drops.file_name(F.col("path"))) == fmt))
+    records, _ = decode_all(files)
+    return known_values(records if fmt is None else records.where(F.col("format") == fmt))
 
 
 def decode_csv_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every CSV source, columns aligned by header name, tokens read as NULL."""
-    records, _ = _decoded_sources(spark, data_dir, ("csv",))
-    return records.select("source_id", "row_number",
-                          *[F.col("fields").getItem(c).alias(c) for c in CSV_COLUMNS])
+    return decoded_values(spark, data_dir, "csv").select(
+        "source_id", "row_number", *[F.col("fields").getItem(c).alias(c) for c in CSV_COLUMNS])
+
+
+def decode_json_drops_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Items of every JSON document inside delivered archives, nested objects flattened into columns.
+
+    All members of the items are stored at ``out`` (default: a fresh folder under the
+    shared checkpoint folder), each in a column of its own; the session columns are returned.
+    """
+    out = out or work_path(spark, "json-items")
+    records = decoded_values(spark, data_dir, "json")
+    names = stored_names(["source_id", "item", *[c for c in column_names(records) if c not in ("source_id", "item")]], ())
+    members = [F.col("fields").getItem(name).alias(stored, metadata={"name": name})
+               for name, stored in names.items() if name not in ("source_id", "item")]
+    records.select("source_id", F.col("row_number").alias("item"), *members).write.parquet(out)
+    stored = spark.read.parquet(out)
+    column = lambda name: F.col(f"`{names[name]}`") if name in names else F.lit(None).cast("string")
+    return stored.select(
+        "source_id", "item", *[column(c).alias(c) for c in ("DT_INICIO_EXIBICAO", "TITULO_ORIGINAL", "TITULO_BRASIL", "CPB_ROE")],
+        column("SALA.REGISTRO").try_cast("bigint").alias("SALA_REGISTRO"), column("SALA.NOME").alias("SALA_NOME"),
+        *[column(c).alias(c) for c in ("MUNICIPIO_SALA_COMPLEXO", "UF_SALA_COMPLEXO")],
+        column("PUBLICO").try_cast("double").alias("PUBLICO"),
+        F.from_json(column("GENEROS"), "array<string>").alias("GENEROS"), column("OBSERVACAO").alias("OBSERVACAO"))
 
 
 def decode_xlsx_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-sheet rows of every workbook inside delivered archives, typed."""
-    records, _ = _decoded_sources(spark, data_dir, ("xlsx",), members_only=True)
     f = F.col("fields")
-    return records.select(
+    return decoded_values(spark, data_dir, "xlsx").select(
         "source_id", "row_number",
         F.to_timestamp_ntz(f.getItem("DT_INICIO_EXIBICAO"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("DT_INICIO_EXIBICAO"),
         *[f.getItem(c).alias(c) for c in ("TITULO_ORIGINAL", "TITULO_BRASIL", "CPB_ROE")],
@@ -231,14 +261,14 @@ def decode_xlsx_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_parquet_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the Parquet files inside delivered archives, reconciled by column name."""
-    records, _ = _decoded_sources(spark, data_dir, ("parquet",), members_only=True)
     f = F.col("fields")
     typed = {
-        "DT_INICIO_EXIBICAO": F.to_timestamp_ntz(f.getItem("DT_INICIO_EXIBICAO"), F.lit("yyyy-MM-dd HH:mm:ss")),
+        "DT_INICIO_EXIBICAO": f.getItem("DT_INICIO_EXIBICAO").try_cast("timestamp_ntz"),
         "PUBLICO": f.getItem("PUBLICO").try_cast("double"),
         "REGISTRO_SALA": f.getItem("REGISTRO_SALA").try_cast("bigint"),
     }
-    return records.select("source_id", *[typed.get(c, f.getItem(c)).alias(c) for c in PARQUET_COLUMNS])
+    return decoded_values(spark, data_dir, "parquet").select(
+        "source_id", *[typed.get(c, f.getItem(c)).alias(c) for c in PARQUET_COLUMNS])
 
 
 def build_master_job(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -251,11 +281,44 @@ def build_master_job(spark: SparkSession, data_dir: str, out: str | None = None,
     """
     out = out or work_path(spark, "master")
     if refresh or versions.latest(spark, out) is None:
-        records, _ = _decoded_sources(spark, data_dir, ("csv", "json", "parquet", "xlsx"))
-        write_master(records, out, stored=True)
+        records, _ = decode_all(drops.read_drop_files(spark, data_dir))
+        write_master(records, out)
     return read_master(spark, out).select("source_id", *MASTER_COLUMNS)
 
 
+def published(master: DataFrame) -> DataFrame:
+    """Canonical columns of master rows, and the ``reason`` why a row can't be published.
+
+    Days are read from ``yyyy-MM-dd`` or ``dd/MM/yyyy``, alone or with a time of day.  The reason is
+    'day' if the start is no such text or names no real date and time, else 'audience' if the
+    admissions are no number, infinite or negative.
+    """
+    iso = F.regexp_replace(START, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1")
+    day = calendar_date(F.regexp_replace(iso, r"^(.{10} \d{2}:\d{2})\z", "$1:00"))
+    audience = F.col(AUDIENCE)
+    reason = (F.when(F.col(START).isNotNull() & day.isNull(), "day")
+               .when(F.isnan(audience) | (F.abs(audience) == float("inf")) | (audience < 0), "audience"))
+    rows = master.select("source_id", START, F.col(TITLE).alias("title"), day.alias("day"), F.col(STATE).alias("state"),
+                         F.col(CITY).alias("city"), whole_audience(audience).alias("audience"), reason.alias("reason"))
+    kept = F.col("reason").isNull()
+    return rows.withColumns({name: F.when(kept, F.col(name)) for name in ("day", "audience")})
+
+
+def publish_master_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Turn the delivered files into the canonical table that dashboard queries read.
+
+    Accepted rows go to ``out/canonical`` (read it with ``read_canonical_table``), the others
+    with their reason to ``out/quarantine``; every master row is in exactly one of them.
+    """
+    out = out or work_path(spark, "published")
+    rows = published(build_master_job(spark, data_dir, f"{out}/master"))
+    write_canonical(rows.where("reason is null").drop("reason"), f"{out}/canonical")
+    rows.where("reason is not null").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    accepted = spark.read.schema(rows.drop("reason").schema).parquet(f"{out}/canonical").drop("month")
+    rejected = spark.read.schema(rows.schema).parquet(f"{out}/quarantine")
+    return accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
+
+
 def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
            formats=("csv", "json", "parquet", "xlsx"), loose_only: bool = False,
            loaded_at: dt.datetime | None = None, batch_id: int | None = None) -> DataFrame:
@@ -282,14 +345,11 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
                         .select("source_id", "format", F.lit("skipped").alias("status"),
                                 F.lit(None).cast("bigint").alias("row_count"),
                                 F.lit(None).cast("string").alias("error")))
-    todo_ids = inventory.join(done, "source_id", "left_anti").select("source_id")
-    # Bytes are expanded once, inside the decoding job, and only for the sources to convert.
-    with_bytes = drops.ingestible(drops.all_sources(files, drops.expand_archives(archives_in)))
-    todo = with_bytes.join(todo_ids, "source_id", "left_semi")
-    records, status = decode_all(todo, formats)
+    wanted = (inventory.join(done, "source_id", "left_anti").groupBy("path")
+                       .agg(F.collect_set("source_id").alias("wanted")))
+    records, status = decode_all(files.select("path", "content").join(wanted, "path"))
     report = outcome(status)
-    ok = report.where(F.col("status") == "written").select("source_id")
-    write_converted(records.join(ok, "source_id", "left_semi"), f"{out}/converted", run)
+    write_converted(records, f"{out}/converted", run)
     archives = drops.failed_archives(listing).select(
         "source_id", "format", F.lit("failed").alias("status"), F.lit(None).cast("bigint").alias("row_count"),
         "error")
@@ -306,11 +366,11 @@ def ingest(spark: SparkSession, files: DataFrame, manifest: DataFrame, out: str,
         mine = spark.read.parquet(f"{out}/manifest").where(F.col("status") == "written").select("source_id", "run")
         converted = (spark.read.schema(CONVERTED_SCHEMA).parquet(f"{out}/converted")
                           .join(mine, ["source_id", "run"], "left_semi"))
-        write_master(converted.drop("source_key", "run"), f"{out}/master", stored=True)
+        write_master(converted.drop("source_key", "run"), f"{out}/master")
     else:
         converted = (spark.read.schema(CONVERTED_SCHEMA).parquet(f"{out}/converted")
                           .where(F.col("run") == run).drop("source_key", "run"))
-        versions.write_batch(aligned_master(converted, stored=True), f"{out}/master_batches", batch_id)
+        versions.write_batch(aligned_master(converted), f"{out}/master_batches", batch_id)
         versions.write_batch(log, f"{out}/manifest", batch_id)
     return full
 
@@ -367,7 +427,7 @@ def _widen(types: Column) -> Column:
 def reconciled_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column name across decoded sources: how many sources carry it, the types they
     store, the common type they widen to, and the type the master table stores."""
-    records, _ = _decoded_sources(spark, data_dir, ("csv", "json", "parquet", "xlsx"))
+    records, _ = decode_all(drops.read_drop_files(spark, data_dir))
     per_source = (records.select("source_id", F.explode("types").alias("column", "type"))
                          .where(F.col("type") != "void")
                          .distinct())

@@ -63,6 +63,20 @@ def extension(name: Column) -> Column:
     return F.lower(F.regexp_extract(name, r"\.([^./]*)$", 1))
 
 
+def suffix(path: str) -> str:
+    """:func:`extension` of a path's file name, for use inside tasks."""
+    return path.rpartition("/")[2].rpartition(".")[2].lower() if "." in path.rpartition("/")[2] else ""
+
+
+def member_files(data: bytes) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
+    """An archive and its file members; ``ValueError`` or ``OSError`` if its directory can't be read."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(data))
+    except (zipfile.BadZipFile, EOFError) as error:
+        raise ValueError(str(error)) from error
+    return archive, [member for member in archive.infolist() if not member.is_dir()]
+
+
 def is_zip(path: Column) -> Column:
     return F.lower(path).endswith(".zip")
 
@@ -85,9 +99,8 @@ def _expand(with_content: bool):
             for i, path in enumerate(paths):
                 data = contents[i].as_py()
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(data or b""))
-                    infos = [info for info in archive.infolist() if not info.is_dir()]
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+                    archive, infos = member_files(data or b"")
+                except (OSError, ValueError) as exc:
                     for key, value in (("archive", path), ("member", None), ("size", None),
                                        ("content", None), ("error", f"unreadable archive: {exc}")):
                         rows[key].append(value)
@@ -111,17 +124,14 @@ def _expand(with_content: bool):
     return run
 
 
-def expand_archives(files: DataFrame, with_content: bool = True, zips_only: bool = True) -> DataFrame:
+def expand_archives(files: DataFrame, with_content: bool = True) -> DataFrame:
     """One row per file member of every ``.zip`` file (directories excluded).
 
     ``files`` has ``path`` and ``content``.  An archive whose directory cannot
     be read gives one row with ``member`` NULL and the reason in ``error``; a
     member that cannot be decompressed gives its row with ``error`` set.
-    With ``zips_only`` false every file is opened as an archive (workbooks are
-    zip containers under another extension).
     """
-    zips = files.where(is_zip(F.col("path"))) if zips_only else files
-    zips = zips.select("path", "content")
+    zips = files.where(is_zip(F.col("path"))).select("path", "content")
     return zips.mapInArrow(_expand(with_content), MEMBER_SCHEMA)
 
 

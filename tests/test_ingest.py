@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from plateia.plans import ingest
 from plateia.session import work_path
 from plateia.sources import drops
-from plateia.sources.text_records import decode_csv, decode_json, decode_parquet, records_of, status_of
-from plateia.sources.workbooks import decode_xlsx
+from plateia.sources.records import decode, readable, status_of
 from tests import drop_fixtures as fx
 
 ZIP = "/landing/b1/pacote.zip"
@@ -43,9 +42,9 @@ def test_ingestible_sources_follow_extension_rules(sources):
     assert not any(s.endswith(".txt") for s in got)
 
 
-def test_csv_decoding(sources):
-    decoded = decode_csv(sources.where(F.col("format") == "csv"))
-    records, status = records_of(decoded), status_of(decoded)
+def test_csv_decoding(files):
+    decoded = decode(files).where(F.col("format") == "csv")
+    records, status = readable(decoded), status_of(decoded)
     st = {r["source_id"]: (r["rows"], r["error"]) for r in status.collect()}
     assert st["/landing/b1/sessoes_a.csv"] == (4, None)
     assert st["/landing/b1/ruim.csv"][0] is None and "unexpected end of data" in st["/landing/b1/ruim.csv"][1]
@@ -66,9 +65,9 @@ def test_csv_null_tokens(spark):
     assert values == [None] * len(ingest.NULL_TOKENS)
 
 
-def test_json_decoding(sources):
-    decoded = decode_json(sources.where(F.col("format") == "json"))
-    records, status = records_of(decoded), status_of(decoded)
+def test_json_decoding(files):
+    decoded = decode(files).where(F.col("format") == "json")
+    records, status = readable(decoded), status_of(decoded)
     st = {r["source_id"]: (r["rows"], r["error"]) for r in status.collect()}
     assert st[f"{ZIP}!json/mov_02.JSON"] == (2, None)
     assert st[f"{ZIP}!json/vazio.json"] == (0, None)
@@ -79,9 +78,9 @@ def test_json_decoding(sources):
     assert rows[2]["PUBLICO"] is None and rows[2]["OBSERVACAO"] == "tarde" and "OBSERVACAO" not in rows[1]
 
 
-def test_parquet_decoding_reconciles_types(sources):
-    decoded = decode_parquet(sources.where(F.col("format") == "parquet"))
-    records, status = records_of(decoded), status_of(decoded)
+def test_parquet_decoding_reconciles_types(files):
+    decoded = decode(files).where(F.col("format") == "parquet")
+    records, status = readable(decoded), status_of(decoded)
     assert sorted(r["rows"] for r in status.collect()) == [2, 2]
     values = sorted(float(r["fields"]["PUBLICO"]) for r in records.collect())
     assert values == [3.0, 3.0, 4.0, 4.0]
@@ -89,9 +88,9 @@ def test_parquet_decoding_reconciles_types(sources):
         "2024-03-09 12:00:00", "2024-03-10 13:30:00"}
 
 
-def test_xlsx_decoding_reads_first_sheet(sources):
-    decoded = decode_xlsx(sources.where(F.col("format") == "xlsx"))
-    records, status = records_of(decoded), status_of(decoded)
+def test_xlsx_decoding_reads_first_sheet(files):
+    decoded = decode(files).where(F.col("format") == "xlsx")
+    records, status = readable(decoded), status_of(decoded)
     assert [(r["rows"], r["error"]) for r in status.collect()] == [(3, None)]
     rows = {r["row_number"]: r for r in records.collect()}
     assert sorted(rows) == [2, 3, 5]
