@@ -123,7 +123,7 @@ def test_files_reach_the_dashboard(spark, tmp_path):
     sessions = read_canonical_table(spark, str(tmp_path / "out" / "canonical"))
     assert [str(day) for day in facets.date_bounds(sessions).first()] == ["2024-03-05", "2024-03-06"]
     top = rankings.top_titles_by_audience(sessions.where("day is not null")).collect()
-    assert [tuple(r) for r in top] == [("A", 12), ("B", 7)]
+    assert [(r["title"], r["audience"]) for r in top] == [("A", 12), ("B", 7)]
     assert sessions.count() + spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == len(rows)
 
 
