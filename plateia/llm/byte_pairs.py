@@ -37,12 +37,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
-def dealt(entries: Mapping[str, object], kind: str, parts: int) -> Column:
-    """The entries as a literal: Spark searches a map from end to end, so they are dealt by checksum to many small maps."""
-    maps: list[dict] = [{} for _ in range(parts)]
-    for key, value in entries.items():
-        maps[zlib.crc32(key.encode()) % parts][key] = value
-    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), f"array<map<string,{kind}>>")
+def dealt(entries: DataFrame, kind: str, parts: int) -> Column:
+    """The entries, ``key`` and ``value``, as a literal.
+
+    Spark searches a map from end to end, so they are dealt by checksum to many small maps.
+    """
+    maps = (entries.groupBy((F.crc32("key") % parts).cast("int").alias("part"))
+                   .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value"))))))
+    found = ["{}"] * parts
+    for part, text in maps.collect():
+        found[part] = text
+    return F.from_json(F.lit(f"[{','.join(found)}]"), f"array<map<string,{kind}>>")
 
 
 def find(table: Column, key: Column) -> Column:
@@ -50,11 +55,11 @@ def find(table: Column, key: Column) -> Column:
     return F.element_at(F.get(table, (F.crc32(key) % F.size(table)).cast("int")), key)
 
 
-def longest(ranks: Mapping[bytes, int], slots: int = 1 << 16) -> Column:
-    """Bounds on the length of pieces, by the checksum of their first three bytes."""
-    found = [2] * slots
+def longest(ranks: Mapping[bytes, int], slots: int = 1 << 18) -> Column:
+    """Bounds on the length of pieces, by the checksum of their first four bytes."""
+    found = [3] * slots
     for piece in ranks:
-        slot = zlib.crc32(piece[:3]) % slots
+        slot = zlib.crc32(piece[:4]) % slots
         found[slot] = max(found[slot], len(piece))
     return F.from_json(F.lit(json.dumps(found)), "array<int>")
 
@@ -66,7 +71,7 @@ def merge(word: Column, ranks: Column, bounds: Column) -> Column:
 
     def parts_from(start: Column) -> Column:
         """Rank, start and length of every part that is a piece, in one number each."""
-        bound = F.get(bounds, (F.crc32(F.substring(word, start, F.lit(3))) % F.size(bounds)).cast("int"))
+        bound = F.get(bounds, (F.crc32(F.substring(word, start, F.lit(4))) % F.size(bounds)).cast("int"))
         lengths = F.sequence(F.lit(2), F.greatest(F.lit(2), F.least(F.octet_length(word) - start + 1, bound)))
         return F.transform(lengths, lambda length: F.shiftleft(rank(F.substring(word, start, length)).cast("bigint"), 40)
                            + F.shiftleft(start.cast("bigint"), 8) + length)
@@ -94,14 +99,15 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], common: int = COMMON) ->
     """``doc_id, token_ids`` of every whole text."""
     if max(map(len, ranks)) > 0xFF:
         raise ValueError("pieces of over 255 bytes are not supported")
-    tables = F.array(F.struct(dealt({piece.hex().upper(): rank for piece, rank in ranks.items()}, "int", 1 << 14).alias("ranks"),
-                              longest(ranks).alias("bounds")))
+    spark = docs.sparkSession
+    pieces = spark.createDataFrame([(piece.hex().upper(), rank) for piece, rank in ranks.items()], "key string, value int")
+    tables = F.array(F.struct(dealt(pieces, "int", 1 << 14).alias("ranks"), longest(ranks).alias("bounds")))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
     often = (docs.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 1")
                  .orderBy(F.desc("count"), "word").limit(common))
     merged = F.get(F.transform(tables, lambda t: merge(F.col("word"), t.ranks, t.bounds)), F.lit(0))
-    spread = often.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word").select("word", merged.alias("ids"))
-    known = dealt(dict(map(tuple, spread.collect())), "array<int>", 1 << 16)
+    spread = often.repartition(spark.sparkContext.defaultParallelism, "word")
+    known = dealt(spread.select(F.col("word").alias("key"), merged.alias("value")), "array<int>", 1 << 16)
     # The tables are bound to variables, so that the plan holds each of them once.
     ids = lambda t, k: F.flatten(F.transform(words, lambda word: F.coalesce(find(k, word), merge(word, t.ranks, t.bounds))))
     found = F.flatten(F.flatten(F.transform(tables, lambda t: F.transform(F.array(known), lambda k: ids(t, k)))))
