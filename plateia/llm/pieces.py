@@ -21,12 +21,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
@@ -37,8 +38,10 @@ MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Encoded words kept between the batches of a task.
-KEPT_WORDS = 150_000
+#: Text or ids in bytes that a task works on at once; a longer text is a chunk of its own.
+CHUNK = 1 << 20
+#: Encoded words, their characters, and pairs of pieces kept between the chunks of a task.
+KEPT_WORDS, KEPT_CHARACTERS, KEPT_PAIRS = 150_000, 4_000_000, 400_000
 
 ship_with_tasks(__name__)
 
@@ -124,12 +127,12 @@ class Pieces:
         scores, reach, unknown = self.scores, self.reach, self.unknown_score
         del totals[len(known):]
         for end in range(len(known), len(word) + 1):
-            best = (totals[end - 1] + scores.get(word[end - 1], unknown), end - 1)
+            best = (totals[end - 1] + scores.get(word[end - 1], unknown), 1 - end)
             for start in range(max(0, end - reach.get(word[max(0, end - 3):end], 2)), end - 1):
                 if word[start:end] in scores:
-                    best = max(best, (totals[start] + scores[word[start:end]], start))
+                    best = max(best, (totals[start] + scores[word[start:end]], -start))  # of equal scores, the longest piece
             totals.append(best[0])
-            known.append(word[best[1]:end])
+            known.append(word[-best[1]:end])
 
     def encode_sorted(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word as 32-bit numbers; the words are sorted and distinct."""
@@ -194,13 +197,23 @@ def read_model(path: str) -> Pieces:
         return Pieces(file.read())
 
 
+def chunks(batches: Iterator[pa.RecordBatch], size: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``CHUNK`` bytes, by the ``size`` of each row."""
+    for batch in batches:
+        part = np.cumsum(size(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // CHUNK
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(part)]):
+            yield batch.slice(start, end - start)
+
+
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id, token_ids`` of every whole text."""
     def run(batches):
         cache: dict[str, bytes] = {}
-        for batch in batches:
-            if len(cache) > KEPT_WORDS:
+        for batch in chunks(batches, lambda batch: pc.binary_length(batch["text"])):
+            if len(cache) > KEPT_WORDS or sum(map(len, cache)) > KEPT_CHARACTERS:
                 cache.clear()
+            if len(pieces._apart) > KEPT_PAIRS:
                 pieces._apart.clear()
             found = pieces.encode([text or "" for text in batch["text"].to_pylist()], cache)
             ends = np.fromiter(accumulate(map(len, found), initial=0), np.int32, len(found) + 1)
@@ -214,7 +227,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """The columns of ``encode`` and ``text``, restored from the ids."""
     def run(batches):
-        for batch in batches:
+        for batch in chunks(batches, lambda batch: pc.multiply(pc.list_value_length(batch["token_ids"]), 4)):
             ids = batch["token_ids"]
             ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
             texts = [pieces.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
