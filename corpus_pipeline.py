@@ -10,6 +10,7 @@ through all stages.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,18 @@ from plateia.llm import exact_dedup, jobs, language_id, mixing, near_dedup, piec
 from plateia.session import work_path
 
 
+def beside(docs: DataFrame, added: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on the documents, with their own columns named like those it adds set aside meanwhile."""
+    aside = {name: f"_own_{name}" for name in added}
+    found = work(docs.withColumnsRenamed(aside))
+    return found.select(*(F.col(aside.get(name, name)).alias(name) for name in docs.columns))
+
+
 def keep_recognised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents teach; those without a label get the predicted one."""
-    found = language_id.identify(docs, *language_id.fit(docs))
-    return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-                 .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    fitted = language_id.fit(docs)
+    return beside(docs, ("lang_pred", "score"), lambda docs: language_id.identify(docs, *fitted)
+                  .where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with three quarters of all tokens, by the target weights, each at most once."""
-    return mixing.mix(docs, jobs.domain(), jobs.TARGET, budget_share=0.75).select(*docs.columns)
+    return beside(docs, ("domain", "epoch"), lambda docs: mixing.mix(docs, jobs.domain(), jobs.TARGET, budget_share=0.75))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
