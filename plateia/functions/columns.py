@@ -88,12 +88,26 @@ def iso_weekday(day: Column | str) -> Column:
     return (F.weekday(_col(day)) + 1).cast("int")
 
 
+#: Strict JSON: Spark's reader would also take single quotes and NaN.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as JSON and its top-level value is an object."""
-    # In brackets, text after the object is a parse error or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    return F.coalesce((F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1)
-                      & F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
+    """True when the whole text is one JSON object; a repeated key is no fault."""
+    t = _col(text)
+    # The reader stops after the first value, so the text is read between two
+    # marks that it can't contain: its own hash.  Text after the object moves the second.
+    mark = F.xxhash64(t).cast("string")
+    framed = F.concat(F.lit('{"parts":["'), mark, F.lit('",'), t, F.lit(',"'), mark, F.lit('"]}'))
+    read = F.from_json(framed, "parts array<string>, broken string", {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"})
+    alone = ((F.size(read["parts"]) == 3) & (F.get(read["parts"], F.lit(0)) == mark)
+             & (F.get(read["parts"], F.lit(2)) == mark))
+    return F.coalesce(t.rlike(r"^[ \t\r\n]*\{") & read["broken"].isNull() & alone, F.lit(False))
+
+
+def json_members(text: Column | str, *names: str) -> Column:
+    """The named members of a JSON object as a struct of variants; of a repeated key, the last value."""
+    return F.from_json(_col(text), ", ".join(f"`{name}` variant" for name in names), _STRICT_JSON)
 
 
 def utf8_text(data: Column | str) -> Column:

@@ -30,11 +30,15 @@ def audience_rollup_state_city(df: DataFrame) -> DataFrame:
     """Audience and sessions per (state, city), per state and overall, in one result.
 
     ``grouping_id`` tells the levels apart, so a NULL city of the data is never
-    mistaken for the per-state subtotal.
+    mistaken for the per-state subtotal.  The overall row is there even when no
+    session is: a row that counts for no session takes part in the rollup.
     """
-    agg = (df.rollup("state", "city")
-             .agg(F.sum("audience").alias("audience"), F.count(F.lit(1)).alias("sessions"),
-                  F.grouping_id().alias("_gid")))
+    nothing = df.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_sessions"))
+    rows = df.select("state", "city", "audience", F.lit(1).alias("_sessions")).unionByName(nothing, allowMissingColumns=True)
+    agg = (rows.rollup("state", "city")
+               .agg(F.sum("audience").alias("audience"), F.sum("_sessions").alias("sessions"),
+                    F.grouping_id().alias("_gid"))
+               .where((F.col("sessions") > 0) | (F.col("_gid") == 3)))
     level = (F.when(F.col("_gid") == 0, F.lit("city"))
               .when(F.col("_gid") == 1, F.lit("state")).otherwise(F.lit("all")))
     return agg.select(level.alias("level"), "state", "city", "audience", "sessions")
@@ -86,8 +90,6 @@ def late_reports(df: DataFrame, lateness_days: int = 30) -> DataFrame:
                       F.floor(F.col("_max_delay") / F.lit(86400)).cast("bigint").alias("max_delay_days"))
 
 
-
-
 def national_share_by_year(df: DataFrame, home_country: str = "BRASIL") -> DataFrame:
     """Per calendar year: audience and sessions, and the share of audience of home-country films.
 

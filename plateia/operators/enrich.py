@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateia.functions.columns import is_json_object
+from plateia.functions.columns import is_json_object, json_members
 
 # Image host of the film catalogue for 300-pixel-wide posters.
 DEFAULT_POSTER_BASE = "https://image.tmdb.org/t/p/w300"
 # Text shown when a film has no synopsis.
 NO_SYNOPSIS = "Sem sinopse disponível."
 
+# Members of a payload that the film card shows.
+CARD_MEMBERS = ("title", "release_date", "overview", "poster_path", "vote_average", "vote_count", "runtime")
+
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -54,26 +57,20 @@ def payload_fetch_worklist(matches: DataFrame, cache: DataFrame) -> DataFrame:
     return ids.join(valid_payloads(cache).select("movie_id"), "movie_id", "left_anti")
 
 
-def _member_type(variant: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
-
-
-def string_member(variant: Column, name: str) -> Column:
+def string_member(members: Column, name: str) -> Column:
     """A member that is a JSON string; NULL when absent, null or another type."""
-    return F.when(_member_type(variant, name) == "STRING",
-                  F.try_variant_get(variant, f"$.{name}", "string"))
+    return F.when(F.schema_of_variant(members[name]) == "STRING", F.try_variant_get(members[name], "$", "string"))
 
 
-def number_member(variant: Column, name: str, to: str) -> Column:
+def number_member(members: Column, name: str, to: str) -> Column:
     """A member that is a JSON number, as ``to``; NULL when absent, null or another type."""
-    return F.when(_member_type(variant, name).rlike(_NUMERIC_TYPES),
-                  F.try_variant_get(variant, f"$.{name}", to))
+    return F.when(F.schema_of_variant(members[name]).rlike(_NUMERIC_TYPES), F.try_variant_get(members[name], "$", to))
 
 
 def parse_payloads(cache: DataFrame) -> DataFrame:
     """Validity and the film-card fields of every cached payload."""
     valid = is_json_object("json")
-    v = F.when(valid, F.try_parse_json("json"))
+    v = json_members(F.when(valid, F.col("json")), *CARD_MEMBERS)
     return cache.select(
         "movie_id",
         valid.alias("valid"),
@@ -90,7 +87,7 @@ def parse_payloads(cache: DataFrame) -> DataFrame:
 def film_cards(details: DataFrame, poster_base: str = DEFAULT_POSTER_BASE) -> DataFrame:
     """The film card of every title with a search hit: heading, synopsis, numbers, poster."""
     hits = details.where(F.col("movie_id").isNotNull())
-    v = F.try_parse_json(F.coalesce(F.col("json"), F.lit("{}")))
+    v = json_members(F.coalesce(F.col("json"), F.lit("{}")), *CARD_MEMBERS)
     payload_title = string_member(v, "title")
     release = string_member(v, "release_date")
     runtime = F.coalesce(number_member(v, "runtime", "bigint"), F.lit(0))

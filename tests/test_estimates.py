@@ -60,6 +60,19 @@ def test_heavy_hitters(spark, odd):
             assert abs(got[title] - c) <= 0.001 * n
 
 
+def test_heavy_hitters_read_the_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([("a",)] * 9 + [("b",)], "title string").mapInPandas(count, "title string")
+    assert {tuple(r) for r in sketches.approx_heavy_titles(rows, 0.5).collect()} == {("a", 9)}
+    assert read.value == 10
+
+
 def test_heavy_hitters_with_evictions(spark):
     # Made-up skewed stream: one hot title and many rare ones, so summaries evict.
     rows = [("HOT",)] * 3000 + [(f"T{i}",) for i in range(20000)] + [("WARM",)] * 400

@@ -109,6 +109,27 @@ def test_payload_merge_rules(spark):
     assert sorted(r["movie_id"] for r in work.collect()) == [3, 6]
 
 
+def test_payload_text_after_the_object_and_repeated_keys(spark):
+    cache = spark.createDataFrame([
+        (1, '{"title": "A"}] xyz'), (2, '{"title": "B", "title": "C", "credits": {"id": 1, "id": 2}}'),
+    ], "movie_id bigint, json string")
+    got = {r["movie_id"]: (r["valid"], r["title"]) for r in enrich.parse_payloads(cache).collect()}
+    assert got == {1: (False, None), 2: (True, "C")}
+    matches = spark.createDataFrame([("x", 1), ("y", 2)], "title string, movie_id bigint")
+    details = enrich.enrich_details(matches, cache)
+    assert {r["title"]: r["json"] is None for r in details.collect()} == {"x": True, "y": False}
+    assert {r["title"]: r["heading"] for r in enrich.film_cards(details).collect()} == {"x": "x ()", "y": "C ()"}
+    assert [r["movie_id"] for r in enrich.payload_fetch_worklist(matches, cache).collect()] == [1]
+
+
+def test_rollup_of_no_sessions_has_its_overall_row(spark):
+    none = spark.createDataFrame([], "state string, city string, audience bigint")
+    assert [tuple(r) for r in calendar.audience_rollup_state_city(none).collect()] == [("all", None, None, None, 0)]
+    one = spark.createDataFrame([(None, None, 3)], none.schema)
+    got = {tuple(r) for r in calendar.audience_rollup_state_city(one).collect()}
+    assert got == {(level, None, None, 3, 1) for level in ("city", "state", "all")}
+
+
 def test_film_card_defaults(spark):
     details = spark.createDataFrame([
         ("A", 1, '{"title": "Filme A", "release_date": "2020-05-01", "runtime": 101, "poster_path": "/a.jpg",'

@@ -36,7 +36,8 @@ def test_long_fields_are_read(spark):
 
 @pytest.mark.parametrize("text, valid", [
     ('{"a":1}', True), ('\n\t {"a":1} ', True), ('{"a":1} xyz', False), ('{"a":1},{"b":2}', False), ('{"a":1}{"b":2}', False),
-    ("[1]", False), ("{}", True), ("", False), (None, False), ("1", False)])
+    ('{"a":1}] xyz', False), ('{"a":1,"a":2}', True), ('{"a":{"b":1,"b":2}}', True), ("{'a':1}", False), ('{"a":1', False),
+    ('{}],"parts":[{}', False), ('"{"', False), ("[1]", False), ("{}", True), ("", False), (None, False), ("1", False)])
 def test_only_whole_json_objects_are_valid(spark, text, valid):
     assert spark.createDataFrame([(text,)], "t string").select(is_json_object("t")).first()[0] is valid
 
