@@ -54,7 +54,7 @@ def encode_texts(spark: SparkSession, data_dir: str, model: str | None = None) -
     ``model`` is a model file; by default, that of the folder TOKENIZER_DIR names.
     """
     vocabulary = pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    decoded = pieces.decode(pieces.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = pieces.encode_and_decode(read_documents(spark, data_dir), vocabulary)
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
 
 

@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding with shared-prefix Viterbi.
 
 A batch of texts is normalised and cut into marked words: a run of word marks and
-the characters up to the next mark.  The distinct words are sorted, which lays
+the characters up to the next mark, and at signs if no piece has both signs and
+letters, so that fewer words are distinct.  The distinct words are sorted, which lays
 them out as the depth-first traversal of their trie: each word continues from
 the forward states of the prefix it shares with the word before.
 
@@ -36,12 +37,14 @@ from plateia.session import ship_with_tasks
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: A finer cut, also between letters or digits and other signs, raised digits among them.
+RUN = re.compile(rf"{MARK}*[^\W_¹²³]+|{MARK}*(?:[^\w{MARK}]|[_¹²³])+|{MARK}+")
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Text or ids in bytes that a task works on at once; a longer text is a chunk of its own.
 CHUNK = 1 << 20
 #: Encoded words, their characters, and pairs of pieces kept between the chunks of a task.
-KEPT_WORDS, KEPT_CHARACTERS, KEPT_PAIRS = 150_000, 4_000_000, 400_000
+KEPT_WORDS, KEPT_CHARACTERS, KEPT_PAIRS = 250_000, 4_000_000, 400_000
 
 ship_with_tasks(__name__)
 
@@ -93,6 +96,11 @@ class Pieces:
     def merges(self) -> bool:
         return self.proto.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
 
+    @cached_property
+    def word(self) -> re.Pattern:
+        """The finest cut that no piece of a merge model reaches over."""
+        return RUN if self.merges and all(len(RUN.findall(p)) == 1 for p in self.ids) else WORD
+
     @cached_property
     def _apart(self) -> dict[tuple[str, str], bool]:
         return {}
@@ -168,7 +176,7 @@ class Pieces:
 
     def encode(self, texts: list[str], cache: dict[str, bytes]) -> list[np.ndarray]:
         """Ids of each text; ``cache`` holds words that are encoded already."""
-        cut = [WORD.findall(self.processor.normalize(text)) for text in texts]
+        cut = [self.word.findall(self.processor.normalize(text)) for text in texts]
         new = sorted(set(chain.from_iterable(cut)).difference(cache))
         cache.update(zip(new, self.encode_sorted(new)))
         found = [np.frombuffer(b"".join(map(cache.__getitem__, words)), np.int32) for words in cut]
@@ -206,33 +214,45 @@ def chunks(batches: Iterator[pa.RecordBatch], size: Callable[[pa.RecordBatch], p
             yield batch.slice(start, end - start)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """``doc_id, token_ids`` of each batch of ``doc_id, text``."""
+    cache: dict[str, bytes] = {}
+    for batch in chunks(batches, lambda batch: pc.binary_length(batch["text"])):
+        if len(cache) > KEPT_WORDS or sum(map(len, cache)) > KEPT_CHARACTERS:
+            cache.clear()
+        if len(pieces._apart) > KEPT_PAIRS:
+            pieces._apart.clear()
+        found = pieces.encode([text or "" for text in batch["text"].to_pylist()], cache)
+        ends = np.fromiter(accumulate(map(len, found), initial=0), np.int32, len(found) + 1)
+        lists = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "token_ids"])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """The columns of each encoded batch and ``text``."""
+    for batch in chunks(batches, lambda batch: pc.multiply(pc.list_value_length(batch["token_ids"]), 4)):
+        ids = batch["token_ids"]
+        ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+        texts = [pieces.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"])
+
+
+def _columns(docs: DataFrame, *others: str) -> str:
+    return ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *others])
+
+
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id, token_ids`` of every whole text."""
-    def run(batches):
-        cache: dict[str, bytes] = {}
-        for batch in chunks(batches, lambda batch: pc.binary_length(batch["text"])):
-            if len(cache) > KEPT_WORDS or sum(map(len, cache)) > KEPT_CHARACTERS:
-                cache.clear()
-            if len(pieces._apart) > KEPT_PAIRS:
-                pieces._apart.clear()
-            found = pieces.encode([text or "" for text in batch["text"].to_pylist()], cache)
-            ends = np.fromiter(accumulate(map(len, found), initial=0), np.int32, len(found) + 1)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "token_ids"])
-
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
-
-
-def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: encoded(batches, pieces), _columns(docs, "token_ids array<int>"))
+
+
+def decode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """The columns of ``encode`` and ``text``, restored from the ids."""
-    def run(batches):
-        for batch in chunks(batches, lambda batch: pc.multiply(pc.list_value_length(batch["token_ids"]), 4)):
-            ids = batch["token_ids"]
-            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
-            texts = [pieces.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"])
-
-    encoded = encoded.select("doc_id", "token_ids")
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(run, f"doc_id {kind}, token_ids array<int>, text string")
+    return docs.select("doc_id", "token_ids").mapInArrow(
+        lambda batches: decoded(batches, pieces), _columns(docs, "token_ids array<int>", "text string"))
+
+
+def encode_and_decode(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """``decode`` of ``encode``, in one Python process for each task instead of two."""
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decoded(encoded(batches, pieces), pieces), _columns(docs, "token_ids array<int>", "text string"))
