@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], jobs.MODEL_FILE))
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.encode_and_decode(docs, model)
 
 
 STAGES = [
