@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plateia.session import table_path
+from plateia.session import is_folder, table_path
 
 # Column types of the side tables next to the session master.
 SCHEMAS = {
@@ -28,3 +28,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_files(spark: SparkSession, landing: str, glob: str = "*.parquet", schema=None,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of ``landing`` named by ``glob``, as a stream (by default with the schema they have).
+
+    A ``glob`` that names a folder, as a table stored in several files is,
+    streams every file in that folder.
+    """
+    names = {"pathGlobFilter": glob}
+    if is_folder(spark, f"{landing}/{glob}"):
+        landing, names = f"{landing}/{glob}", {}
+    reader = spark.readStream.schema(schema or spark.read.options(**names).parquet(landing).schema).options(**names)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateia.functions.columns import session_day, whole_audience
+from plateia.sources.tables import stream_files
 from plateia.streaming import snapshots
 
 DAY_TOTALS_SCHEMA = "day date, audience bigint, sessions bigint"
@@ -22,11 +23,7 @@ TITLE_TOTALS_SCHEMA = "title string, audience bigint, sessions bigint, last_repo
 def report_stream(spark: SparkSession, landing: str, glob: str = "*.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
     """Session reports arriving as Parquet files in ``landing`` (schema from the files there)."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return stream_files(spark, landing, glob, files_per_batch=files_per_batch)
 
 
 def daily_totals(reports: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plateia.operators.enrich import merge_payloads
+from plateia.plans import catalogue, ingest, streams
 from plateia.session import table_path, work_path
 from plateia.streaming import payloads, reports
 
@@ -194,3 +195,21 @@ def test_title_totals_resume_and_equal_batch(spark, sf001):
         return tuple((v is None, str(v)) for v in row)
 
     assert sorted(got.collect(), key=key) == sorted(expected.collect(), key=key)
+
+
+def _in_several_files(spark, source, name, *tables):
+    """A data folder whose tables are folders of three files each."""
+    folder = work_path(spark, name)
+    for table in tables:
+        spark.read.parquet(table_path(source, table)).repartition(3).write.parquet(table_path(folder, table))
+    return folder
+
+
+def _as_text(df):
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
+def test_daily_audience_of_a_table_in_several_files(spark, sf001):
+    folder = _in_several_files(spark, sf001, "test_daily_files", "exhibitions")
+    got = streams.stream_daily_audience_job(spark, folder)
+    assert _as_text(got) == _as_text(streams.stream_daily_audience_job(spark, sf001)) != []
