@@ -14,7 +14,7 @@ from plateia.plans.ingest import read_manifest
 from plateia.session import work_path
 from plateia.streaming import payloads, reports
 from plateia.streaming.drops import run_drop_stream
-from plateia.sources.tables import read_table
+from plateia.sources.tables import read_table, stream_files
 
 
 # The stream's final totals equal these batch aggregations over the whole table.
@@ -66,5 +66,5 @@ def ingest_drops_stream_job(spark: SparkSession, data_dir: str, work: str | None
     """Continuous ingestion of delivered files, restartable without loading a source twice."""
     work = _work(spark, "ingest_stream", work)
     schema = read_table(spark, data_dir, "drop_files").schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(data_dir)
+    stream = stream_files(spark, data_dir, glob, schema)
     return run_drop_stream(spark, stream, read_manifest(spark, data_dir), work, f"{work}/checkpoint")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plateia.functions.columns import is_json_object
 from plateia.operators.enrich import valid_payloads
+from plateia.sources.tables import stream_files
 from plateia.streaming import snapshots
 
 CACHE_SCHEMA = "movie_id bigint, json string, stored_at timestamp_ntz, origin string"
@@ -53,10 +54,7 @@ def run_cache_upsert(spark: SparkSession, cache: DataFrame, landing: str, table:
     """
     if snapshots.latest(spark, table) is None:
         snapshots.write_version(initial_cache(cache), table, -1)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fetches = stream_files(spark, landing, glob, files_per_batch=files_per_batch)
     empty = spark.createDataFrame([], CACHE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +62,7 @@ def run_cache_upsert(spark: SparkSession, cache: DataFrame, landing: str, table:
         if on_batch is not None:
             on_batch(batch_id)
 
-    query = (reader.parquet(landing).writeStream.foreachBatch(write)
-                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (fetches.writeStream.foreachBatch(write)
+                    .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return snapshots.read_latest(spark, table)

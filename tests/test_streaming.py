@@ -213,3 +213,12 @@ def test_daily_audience_of_a_table_in_several_files(spark, sf001):
     folder = _in_several_files(spark, sf001, "test_daily_files", "exhibitions")
     got = streams.stream_daily_audience_job(spark, folder)
     assert _as_text(got) == _as_text(streams.stream_daily_audience_job(spark, sf001)) != []
+
+
+def test_payloads_and_drops_of_tables_in_several_files(spark, sf001):
+    tables = ("payload_cache", "payload_fetches", "drop_files", "ingest_manifest")
+    folder = _in_several_files(spark, sf001, "test_payload_files", *tables)
+    merged = catalogue.payload_cache_merge_job(spark, sf001)
+    got = streams.stream_payload_cache_upsert_job(spark, folder)
+    assert _as_text(got.select(merged.columns)) == _as_text(merged) != []
+    assert _as_text(streams.ingest_drops_stream_job(spark, folder)) == _as_text(ingest.ingest_drops_job(spark, sf001)) != []
