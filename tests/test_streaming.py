@@ -222,3 +222,9 @@ def test_payloads_and_drops_of_tables_in_several_files(spark, sf001):
     got = streams.stream_payload_cache_upsert_job(spark, folder)
     assert _as_text(got.select(merged.columns)) == _as_text(merged) != []
     assert _as_text(streams.ingest_drops_stream_job(spark, folder)) == _as_text(ingest.ingest_drops_job(spark, sf001)) != []
+
+
+def test_title_totals_of_a_table_in_several_files(spark, sf001):
+    folder = _in_several_files(spark, sf001, "test_title_files", "exhibitions")
+    got = streams.stream_title_totals_job(spark, folder)
+    assert _as_text(got) == _as_text(streams.stream_title_totals_job(spark, sf001)) != []
