@@ -35,19 +35,18 @@ def _is_infinite(c: Column) -> Column:
 def quality_profile(raw: DataFrame, lateness_days: int = 30) -> DataFrame:
     """One row of defect counts over the raw master.
 
-    Rows are first grouped on all their columns (copies collapse to one row
-    with a count), then every measure is a count weighted by copies, so the
-    profile and the duplicate count come from one shuffle.
+    All measures but the copies come from one pass that shuffles nothing but
+    counts; the copies are those of :func:`duplicate_sessions`.
     """
-    cols = raw.columns
-    grouped = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
+    n = F.lit(1)
     start, title, audience = F.col(START), F.col(TITLE), F.col(AUDIENCE)
     day = calendar_date(start)
     late = F.col(REPORTED).cast("timestamp_ntz") > (
         day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(lateness_days)))
     finite = audience.isNotNull() & ~_is_nan(audience) & ~_is_infinite(audience)
-    return grouped.agg(
+    copies = duplicate_sessions(raw).agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    profile = raw.agg(
         F.sum(n).cast("bigint").alias("rows"),
         _count_if(start.isNull(), n).alias("null_day"),
         _count_if(start.rlike(DATE_ONLY_PATTERN), n).alias("date_only_day"),
@@ -60,15 +59,22 @@ def quality_profile(raw: DataFrame, lateness_days: int = 30) -> DataFrame:
         _count_if(audience == 0, n).alias("zero_audience"),
         _count_if(finite & (audience != F.floor(audience)), n).alias("fractional_audience"),
         _count_if(audience < 0, n).alias("negative_audience"),
-        _count_if(n > 1, n - 1).alias("duplicate_rows"),
         _count_if(F.coalesce(late, F.lit(False)), n).alias("late_reports"),
     )
+    return profile.crossJoin(copies).select(*profile.columns[:-1], "duplicate_rows", "late_reports")
 
 
 def duplicate_sessions(raw: DataFrame) -> DataFrame:
-    """Rows occurring two or more times (all columns equal, NULL equal to NULL), with copies."""
-    return (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-               .where(F.col("copies") >= 2))
+    """Rows occurring two or more times (all columns equal, NULL equal to NULL), with copies.
+
+    Only rows whose hash occurs again are grouped on all their columns, so that
+    tasks hold a number per row of their input and not the row.
+    """
+    hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_hash")
+    return (hashed.join(again.hint("shuffle_hash"), "_hash", "left_semi")
+                  .groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+                  .where(F.col("copies") >= 2))
 
 
 def city_namesakes(raw: DataFrame) -> DataFrame:

@@ -80,3 +80,9 @@ def test_stored_canonical_table_prunes_months(spark, sf001):
 def test_no_cross_joins(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rows_are_grouped_whole_only_when_their_hash_repeats(spark, sf001):
+    plan = _plan(quality.duplicate_sessions_job(spark, sf001))
+    grouped = [line for line in plan.splitlines() if line.startswith("Keys [")]
+    assert any(line.startswith("Keys [1]: [_hash") for line in grouped)
