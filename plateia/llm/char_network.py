@@ -53,12 +53,17 @@ class Network:
                 "out": strongest.T @ off, "out_bias": off.sum(keepdims=True)}
 
     def fit(self, codes: np.ndarray, labels: np.ndarray, rounds: int = 400, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam on random batches that hold as many examples of either label."""
+        """Adam on batches that hold as many examples of either label, in random order.
+
+        Takes ``rounds`` batches, or as many as it needs to see every example.
+        """
         draw = np.random.default_rng(1)
         either = [np.flatnonzero(labels == value) for value in (0, 1)]
+        rounds = max(rounds, *(-(-len(rows) // (batch // 2)) for rows in either))
+        orders = [np.concatenate([draw.permutation(rows) for _ in range(-(-rounds * (batch // 2) // len(rows)))]) for rows in either]
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for n in range(1, rounds + 1):
-            picked = np.concatenate([draw.choice(rows, batch // 2) for rows in either])
+            picked = np.concatenate([order[(n - 1) * (batch // 2):n * (batch // 2)] for order in orders])
             for k, g in self.gradients(codes[picked], labels[picked]).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.999 * square[k] + 0.001 * g * g
