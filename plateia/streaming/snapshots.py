@@ -9,10 +9,9 @@ version and readers take one committed attempt, so nothing is overwritten).
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from plateia.versions import latest, read_latest, read_version, write_version
 
@@ -33,11 +32,15 @@ def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]
 
     Keys are compared NULL-safely: a NULL key (for example the sessions
     without a title) is a group of its own and is replaced like any other.
+    The batch is read once: reading a streaming aggregation again would
+    update and commit its state again.
     """
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        changed = batch.select(*[batch[k].alias(f"_k{i}") for i, k in enumerate(keys)])
-        same = reduce(and_, [current[k].eqNullSafe(changed[f"_k{i}"]) for i, k in enumerate(keys)])
-        kept = current.join(changed, same, "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
+        rows = (current.withColumn("_fresh", F.lit(False))
+                       .unionByName(batch.select(*current.columns, F.lit(True).alias("_fresh"))))
+        replaced = F.max("_fresh").over(Window.partitionBy(*keys))
+        return (rows.withColumn("_replaced", replaced)
+                    .where(F.col("_fresh") == F.col("_replaced"))
+                    .select(*current.columns))
 
     return merge

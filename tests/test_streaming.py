@@ -228,3 +228,12 @@ def test_title_totals_of_a_table_in_several_files(spark, sf001):
     folder = _in_several_files(spark, sf001, "test_title_files", "exhibitions")
     got = streams.stream_title_totals_job(spark, folder)
     assert _as_text(got) == _as_text(streams.stream_title_totals_job(spark, sf001)) != []
+
+
+def test_a_batch_updates_the_state_of_each_title_once(spark, sf001):
+    work = work_path(spark, "test_state_once")
+    stream = reports.report_stream(spark, sf001, "exhibitions.parquet")
+    query = reports.run_upserting(reports.title_totals(stream), ["title"], reports.TITLE_TOTALS_SCHEMA,
+                                  f"{work}/table", f"{work}/checkpoint")
+    updated = sum(state["numRowsUpdated"] for batch in query.recentProgress for state in batch["stateOperators"])
+    assert updated == reports.latest_totals(spark, f"{work}/table", reports.TITLE_TOTALS_SCHEMA).count() > 0
