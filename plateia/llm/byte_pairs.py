@@ -1,14 +1,12 @@
-"""Byte-level BPE encoding and decoding as Spark expressions.
+"""Byte-level BPE encoding and decoding.
 
-A text is split by the vocabulary's pattern.  The bytes of a word are merged by rank:
-every part of the word that is a piece of the vocabulary is looked up in a literal
-map of ranks, and a fold over these merges, lowest rank first, joins two tokens
-wherever exactly two fill the part.  A piece forms only after the pieces it is made
-of, so one pass gives what repeated search for the lowest rank gives.
+Spark splits each text by the vocabulary's pattern.  Tasks then work on batches of
+words: each distinct word of a batch is merged once, and its tokens take the place of
+all its occurrences.  In long words, pairs of neighbours wait in a heap by rank, so that
+these take little more time a byte than short ones.
 
-The words that occur most often are merged once each and looked up from then on; all
-others are merged where they occur.  Both give the same ids, and only the size of the
-lookup (``common`` words) is bounded.  Texts are not shuffled.
+Tasks remember the tokens of the words they used last (``common`` of them) for later
+batches; this only saves time.  Texts are not shuffled.
 
 Defined cases: a missing or empty text has no tokens and decodes to no bytes; repeated
 rows are encoded each; other columns are ignored.  Characters younger than the Unicode
@@ -19,16 +17,27 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from math import inf
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateia.llm.pieces import chunks
+from plateia.session import ship_with_tasks
+
 #: How texts are split before merging; ``(?U)`` makes ``\s`` cover all white space of Unicode.
 SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words that are merged once and then looked up.
-COMMON = 200_000
+#: Words whose tokens a task remembers; longer words, in bytes, are merged with a heap and not remembered.
+COMMON, LONG = 200_000, 64
+
+ship_with_tasks(__name__)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,81 +46,64 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
-def dealt(entries: DataFrame, kind: str, parts: int) -> Column:
-    """The entries, ``key`` and ``value``, as a literal.
-
-    Spark searches a map from end to end, so they are dealt by checksum to many small maps.
-    """
-    maps = (entries.groupBy((F.crc32("key") % parts).cast("int").alias("part"))
-                   .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value"))))))
-    found = ["{}"] * parts
-    for part, text in maps.collect():
-        found[part] = text
-    return F.from_json(F.lit(f"[{','.join(found)}]"), f"array<map<string,{kind}>>")
-
-
-def find(table: Column, key: Column) -> Column:
-    """The key's value in a dealt table, or NULL."""
-    return F.element_at(F.get(table, (F.crc32(key) % F.size(table)).cast("int")), key)
-
-
-def longest(ranks: Mapping[bytes, int], slots: int = 1 << 18) -> Column:
-    """Bounds on the length of pieces, by the checksum of their first four bytes."""
-    found = [3] * slots
-    for piece in ranks:
-        slot = zlib.crc32(piece[:4]) % slots
-        found[slot] = max(found[slot], len(piece))
-    return F.from_json(F.lit(json.dumps(found)), "array<int>")
-
-
-def merge(word: Column, ranks: Column, bounds: Column) -> Column:
-    """Ids of the tokens of a word."""
-    word = word.cast("binary")
-    rank = lambda piece: find(ranks, F.hex(piece))
-
-    def parts_from(start: Column) -> Column:
-        """Rank, start and length of every part that is a piece, in one number each."""
-        bound = F.get(bounds, (F.crc32(F.substring(word, start, F.lit(4))) % F.size(bounds)).cast("int"))
-        lengths = F.sequence(F.lit(2), F.greatest(F.lit(2), F.least(F.octet_length(word) - start + 1, bound)))
-        return F.transform(lengths, lambda length: F.shiftleft(rank(F.substring(word, start, length)).cast("bigint"), 40)
-                           + F.shiftleft(start.cast("bigint"), 8) + length)
-
-    def join(borders: Column, part: Column) -> Column:
-        """Remove the border inside a part if two tokens fill it; ``borders`` has 1 where a token starts, 0 elsewhere."""
-        start = F.shiftright(part, 8).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-        length = part.bitwiseAND(F.lit(0xFF)).cast("int")
-        two = F.substring(borders, start, length + 1).cast("string").rlike("^10*10*1$")
-        joined = F.concat(F.lit("1"), F.repeat(F.lit("0"), length - 1)).cast("binary")
-        return F.when(two, F.overlay(borders, joined, start)).otherwise(borders)
-
-    def tokens(borders: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.octet_length(word)),
-                          lambda start: F.substring(borders, start, F.lit(1)) == F.lit(b"1"))
-        end = lambda start: F.position(F.lit("1"), borders.cast("string"), start + 1)
-        return F.transform(starts, lambda start: rank(F.substring(word, start, end(start) - start)))
-
-    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.octet_length(word)), parts_from))
-    apart = F.repeat(F.lit("1"), F.octet_length(word) + 1).cast("binary")
-    return F.aggregate(F.sort_array(F.array_compact(parts)), apart, join, tokens)
+def merge_short(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """What ``merge`` gives; in a short word, a search through all neighbours is faster than a heap."""
+    rank, none = ranks.get, inf
+    borders = [*range(len(word) + 1)]
+    pairs = [rank(word[start:start + 2], none) for start in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) != none:
+        at = pairs.index(lowest)
+        del pairs[at], borders[at + 1]
+        if at < len(pairs):
+            pairs[at] = rank(word[borders[at]:borders[at + 2]], none)
+        if at:
+            pairs[at - 1] = rank(word[borders[at - 1]:borders[at + 1]], none)
+    return [ranks[word[start:end]] for start, end in pairwise(borders)]
+
+
+def merge(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Ids of a word's tokens: the neighbours whose joined bytes rank lowest become one token, until none can."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) <= LONG:
+        return merge_short(word, ranks)
+    size = len(word)
+    # By the start of each token: its end (0 where no token starts) and the start of the token before it.
+    ends, before = [*range(1, size + 1), 0], [*range(-1, size)]
+    pairs = [(ranks[word[start:start + 2]], start, start + 2) for start in range(size - 1) if word[start:start + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not middle or ends[middle] != end:
+            continue  # one of the two is part of another token by now
+        ends[start], ends[middle], before[end] = end, 0, start
+        for first, last in ((before[start], end), (start, ends[end])):
+            if first >= 0 and last and (rank := ranks.get(word[first:last])) is not None:
+                heappush(pairs, (rank, first, last))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
+def encoded(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], common: int) -> Iterator[pa.RecordBatch]:
+    """``doc_id, token_ids`` of each batch of ``doc_id, words``."""
+    kept = lru_cache(common)(lambda word: merge(word, ranks))
+    for batch in chunks(batches, lambda batch: pc.multiply(pc.list_value_length(batch["words"]), 2)):
+        words = batch["words"]
+        distinct = words.flatten().cast(pa.binary()).dictionary_encode()
+        ids = pa.array([kept(word) if len(word) <= LONG else merge(word, ranks) for word in distinct.dictionary.to_pylist()],
+                       pa.list_(pa.int32())).take(distinct.indices)
+        # A text's tokens end where those of its last word do.
+        ends = np.append(0, np.cumsum(pc.list_value_length(ids)))[np.append(0, np.cumsum(pc.list_value_length(words)))]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "token_ids"])
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], common: int = COMMON) -> DataFrame:
     """``doc_id, token_ids`` of every whole text."""
-    if max(map(len, ranks)) > 0xFF:
-        raise ValueError("pieces of over 255 bytes are not supported")
-    spark = docs.sparkSession
-    pieces = spark.createDataFrame([(piece.hex().upper(), rank) for piece, rank in ranks.items()], "key string, value int")
-    tables = F.array(F.struct(dealt(pieces, "int", 1 << 14).alias("ranks"), longest(ranks).alias("bounds")))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
-    often = (docs.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 1")
-                 .orderBy(F.desc("count"), "word").limit(common))
-    merged = F.get(F.transform(tables, lambda t: merge(F.col("word"), t.ranks, t.bounds)), F.lit(0))
-    spread = often.repartition(spark.sparkContext.defaultParallelism, "word")
-    known = dealt(spread.select(F.col("word").alias("key"), merged.alias("value")), "array<int>", 1 << 16)
-    # The tables are bound to variables, so that the plan holds each of them once.
-    ids = lambda t, k: F.flatten(F.transform(words, lambda word: F.coalesce(find(k, word), merge(word, t.ranks, t.bounds))))
-    found = F.flatten(F.flatten(F.transform(tables, lambda t: F.transform(F.array(known), lambda k: ids(t, k)))))
-    return docs.select("doc_id", found.alias("token_ids"))
+    return docs.select("doc_id", words.alias("words")).mapInArrow(
+        lambda batches: encoded(batches, ranks, common),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -42,6 +43,17 @@ def test_byte_pairs_equal_those_of_tiktoken(spark, ranks, common):
         assert bytes(row.bytes) == text.encode()
 
 
+def test_each_distinct_word_is_merged_once(ranks, monkeypatch):
+    merged, merge = [], byte_pairs.merge
+    monkeypatch.setattr(byte_pairs, "merge", lambda word, ranks: merged.append(word) or merge(word, ranks))
+    long = "qxz" * 40
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "words": [["zqxj", " zqxj", "zqxj", long], [], [long, "zqxj"]]})
+    rows = pa.Table.from_batches(byte_pairs.encoded(iter([batch]), ranks, 10)).to_pylist()
+    assert sorted(merged) == sorted([b"zqxj", b" zqxj", long.encode()])
+    ids = {word: merge(word.encode(), ranks) for word in ("zqxj", " zqxj", long)}
+    assert [row["token_ids"] for row in rows] == [ids["zqxj"] + ids[" zqxj"] + ids["zqxj"] + ids[long], [], ids[long] + ids["zqxj"]]
+
+
 def test_byte_pair_query_returns_digests_of_each_text(spark, ranks, tmp_path):
     texts = odd_texts()
     spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
